@@ -144,3 +144,50 @@ def with_time_context(df: DataFrame, ts: str, lookback_minutes: int, chunk_minut
         .withColumn("_ctx", F.lit(True))
     )
     return base.unionByName(copies)
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    payload: Sequence[str],
+    tolerance_minutes: int,
+    tie: str | None = None,
+    matched_time: str = "matched_time",
+) -> DataFrame:
+    """For each left row, the right row of the same ``key`` with the greatest ``right_time`` at or
+    before ``left_time`` and at most ``tolerance_minutes`` older (ties: greatest ``tie``).
+
+    Left rows are kept whole (repeats included) and gain ``payload`` and ``matched_time``
+    columns, NULL when nothing qualifies. Both sides are unioned and ordered per
+    (key, day); right rows from the last ``tolerance_minutes`` of a day are copied
+    into the next day, so no task holds a key's whole history and no pairs form.
+    """
+    lcols = left.columns
+    l_struct = F.struct(*[F.col(c) for c in lcols])
+    r_struct = F.struct(F.col(right_time).alias(matched_time), *[F.col(c) for c in payload])
+    l_type = left.select(l_struct.alias("s")).schema["s"].dataType
+    r_type = right.select(r_struct.alias("s")).schema["s"].dataType
+    tie_col = (F.col(tie) if tie else F.lit(None)).cast("double")
+    rows_r = right.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(right_time).alias("_t"), F.lit(0).alias("_kind"), tie_col.alias("_tie"),
+        F.lit(None).cast(l_type).alias("_l"), r_struct.alias("_r"),
+    )
+    rows_r = with_time_context(rows_r, "_t", tolerance_minutes)
+    rows_l = left.select(
+        F.col(key).alias("_key"), F.col(left_time).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_tie"),
+        l_struct.alias("_l"), F.lit(None).cast(r_type).alias("_r"),
+    ).withColumn("_chunk", day_chunk("_t")).withColumn("_ctx", F.lit(False))
+    w = Window.partitionBy("_key", "_chunk").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        rows_r.unionByName(rows_l)
+        .withColumn("_pick", F.last("_r", ignorenulls=True).over(w))
+        .where(F.col("_kind") == 1)
+    )
+    fresh = F.col(f"_pick.{matched_time}") >= F.col("_t") - F.make_dt_interval(mins=F.lit(tolerance_minutes))
+    return picked.select(
+        *[F.col(f"_l.{c}").alias(c) for c in lcols],
+        *[F.when(fresh, F.col(f"_pick.{c}")).alias(c) for c in [matched_time, *payload]],
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflux.operators.sequence import day_chunk, with_time_context
+from gridflux.operators.sequence import asof_join
 
 DEMAND_COLUMNS = ["time", "region", "demand_mw", "temperature_c", "forecast_demand_mw"]
 
@@ -27,41 +27,9 @@ def latest_regional_weather(observations: DataFrame) -> DataFrame:
 
 def attach_weather(demand: DataFrame, observations: DataFrame, tolerance_minutes: int = 360) -> DataFrame:
     """As-of join: each demand row gets its region's latest observation at or before its time and
-    no more than ``tolerance_minutes`` older (ties: greatest payload_id), else NULLs.
-
-    Both sides are unioned and ordered per (region, day) so the pick is one
-    ``last(..., ignorenulls)`` window; observations from the last
-    ``tolerance_minutes`` of a day are copied into the next day, so no task holds
-    a region's whole history and no pairs are generated.
-    """
-    obs = observations.where(F.col("region").isNotNull()).select(
-        F.lit(None).cast("timestamp").alias("time"),
-        "region",
-        *[F.lit(None).cast("double").alias(c) for c in DEMAND_COLUMNS[2:]],
-        F.col("time").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("payload_id").alias("_pid"),
-        F.struct(F.col("time").alias("weather_time"), "temp_c", "wind_kph").alias("_obs"),
-    )
-    obs = with_time_context(obs, "_t", tolerance_minutes)
-    rows = demand.select(
-        *DEMAND_COLUMNS,
-        F.col("time").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_pid"),
-        F.lit(None).cast(obs.schema["_obs"].dataType).alias("_obs"),
-    )
-    rows = rows.withColumn("_chunk", day_chunk("_t")).withColumn("_ctx", F.lit(False))
-    both = obs.unionByName(rows)
-    w = (
-        Window.partitionBy("region", "_chunk")
-        .orderBy("_t", "_kind", "_pid")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    no more than ``tolerance_minutes`` older (ties: greatest payload_id), else NULLs."""
+    joined = asof_join(
+        demand.select(*DEMAND_COLUMNS), observations, "region", "time", "time", ["temp_c", "wind_kph"],
+        tolerance_minutes, tie="payload_id", matched_time="weather_time",
     )
-    picked = both.withColumn("_pick", F.last("_obs", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    fresh = F.col("_pick.weather_time") >= F.col("time") - F.expr(f"INTERVAL {tolerance_minutes} MINUTES")
-    return picked.select(
-        *DEMAND_COLUMNS,
-        *[F.when(fresh, F.col(f"_pick.{c}")).alias(c) for c in ("weather_time", "temp_c", "wind_kph")],
-    )
-
+    return joined.select(*DEMAND_COLUMNS, "weather_time", "temp_c", "wind_kph")
