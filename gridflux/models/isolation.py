@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from gridflux.session import materialize
+
 NODE_SCHEMA = StructType(
     [
         StructField("tree", IntegerType()),
@@ -137,7 +139,7 @@ def isolation_scores(
     sensor type still get a score without looking unusual on that type.
     """
     means = features.agg(*[F.avg(c).alias(c) for c in feature_cols]).first()
-    filled = features.fillna({c: float(means[c]) if means[c] is not None else 0.0 for c in feature_cols})
+    filled = materialize(features.fillna({c: float(means[c]) if means[c] is not None else 0.0 for c in feature_cols}))
     rid = F.xxhash64(*[F.col(c) for c in id_cols], F.lit(seed))
     n = filled.count()
     keep = min(1.0, 4.0 * sample * trees / max(n, 1))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflux.operators.sequence import asof_join
+from gridflux.session import materialize
 
 DEMAND_FEATURES = ["lag_h", "lag_day", "lag_week", "temp_h", "hour", "dow", "region_idx", "region_level"]
 
@@ -50,10 +51,12 @@ def demand_features(targets: DataFrame, observations: DataFrame, horizon: timede
     return out.withColumn("hour", F.hour("time").cast("double")).withColumn("dow", F.dayofweek("time").cast("double"))
 
 
-def fit_demand_model(train: DataFrame, max_iter: int = 60, max_depth: int = 5, seed: int = 42) -> PipelineModel:
+def fit_demand_model(train: DataFrame, max_iter: int = 30, max_depth: int = 5, step: float = 0.2, seed: int = 42) -> PipelineModel:
     indexer = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="actual", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="actual", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed
+    )
     return Pipeline(stages=[indexer, assembler, gbt]).fit(train)
 
 
@@ -83,7 +86,7 @@ def boosted_demand_forecast(
         history = targets.where(F.col("time") <= cutoff)
         levels = history.groupBy("region").agg(F.avg("actual").alias("region_level"))
         temp_mean = observations.where(F.col("time") <= cutoff).agg(F.avg("temp_c").alias("temp_mean"))
-        feats = _fill_from_training(feats.join(F.broadcast(temp_mean), how="inner", on=F.lit(True)), levels)
+        feats = materialize(_fill_from_training(feats.join(F.broadcast(temp_mean), how="inner", on=F.lit(True)), levels))
         train = feats.where(F.col("time") <= cutoff)
         model = fit_demand_model(train)
         if model_dir:
@@ -172,7 +175,7 @@ def outage_probability(
     """Logistic regression on health history; probability of an outage within 7 days per station-day."""
     from pyspark.ml.linalg import Matrices
 
-    data = outage_labels(outage_history(outage_features(health), outages), outages)
+    data = materialize(outage_labels(outage_history(outage_features(health), outages), outages))
     train = data.where(F.col("day") < F.lit(train_end.date()))
     assembler = VectorAssembler(inputCols=OUTAGE_FEATURES, outputCol="features", handleInvalid="keep")
     inf = float("inf")

@@ -191,11 +191,12 @@ def demand_vs_generation(demand: DataFrame, generation: DataFrame) -> DataFrame:
     )
 
 
-def demand_profile(demand: DataFrame) -> DataFrame:
-    """Per region and UTC hour of day: mean, peak and load factor (mean ÷ peak)."""
+def demand_profile(demand: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per region and hour of day in ``tz`` (UTC by default): mean, peak and load factor (mean ÷ peak)."""
+    local = F.col("time") if tz == "UTC" else F.from_utc_timestamp(F.col("time"), tz)
     return (
         demand.where(F.col("demand_mw").isNotNull())
-        .groupBy("region", F.hour("time").alias("hour_of_day"))
+        .groupBy("region", F.hour(local).alias("hour_of_day"))
         .agg(F.avg("demand_mw").alias("mean_mw"), F.max("demand_mw").alias("peak_mw"))
         .withColumn("load_factor", F.when(F.col("peak_mw") > 0, F.col("mean_mw") / F.col("peak_mw")))
     )

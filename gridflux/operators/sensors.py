@@ -411,3 +411,17 @@ def validated_readings(readings: DataFrame, specs: DataFrame, conform_ok) -> Dat
         F.col("w.unit").alias("unit"),
         F.col("w.quality_flag").alias("quality_flag"),
     )
+
+
+def latest_per_key(df: DataFrame, key: str, n: int, as_of: datetime | None = None, time_col: str = "time") -> DataFrame:
+    """The newest ``n`` rows per ``key`` (at or before ``as_of`` when given), numbered 1 = newest.
+
+    Ties on time go to the greater value, then the greater flag (NULL lowest). Filtering
+    directly on ``row_number`` lets Spark plan a per-partition group limit before the
+    shuffle, so each key ships at most ``n`` rows per task whatever its size.
+    """
+    if as_of is not None:
+        df = df.where(F.col(time_col) <= F.lit(as_of).cast(TimestampType()))
+    order = [F.col(time_col).desc(), F.col("value").desc_nulls_last(), F.col("quality_flag").desc_nulls_last()]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("rank", rank).where(F.col("rank") <= n)

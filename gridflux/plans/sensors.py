@@ -17,7 +17,7 @@ UTC = timezone.utc
 SILENT_AS_OF = datetime(2024, 1, 28, 12, tzinfo=UTC)
 STATUS_AS_OF = datetime(2024, 1, 29, tzinfo=UTC)
 
-# SQL fragments shared by the reference queries below.
+# SQL fragments shared by the SQL statements below.
 STATION_SQL = "CASE WHEN contains(sensor_id, '-') THEN regexp_extract(sensor_id, '^(.*)-', 1) ELSE sensor_id END"
 NTYPE_SQL = r"lower(regexp_replace(reading_type, '^\s+|\s+$', '', 'g'))"
 NUMERIC_SQL = "value IS NOT NULL AND NOT isnan(value)"
@@ -116,6 +116,22 @@ SELECT sensor_id, time, reading_type, value, quality_flag FROM (
 """
 
 
+def latest_readings(spark: SparkSession, root: str, as_of: datetime = STATUS_AS_OF, n: int = 3) -> DataFrame:
+    """Short status history: the newest ``n`` readings of every sensor at or before ``as_of``."""
+    (r,) = _tables(spark, root, "sensor_readings")
+    return sensors.latest_per_key(r, "sensor_id", n, as_of).select(
+        "sensor_id", F.col("rank").cast("int").alias("rank"), "time", "reading_type", "value", "quality_flag"
+    )
+
+
+LATEST_READINGS_SQL = """
+SELECT sensor_id, rank, time, reading_type, value, quality_flag FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id
+           ORDER BY time DESC, value DESC NULLS LAST, quality_flag DESC NULLS LAST)::INTEGER AS rank
+  FROM sensor_readings WHERE time <= TIMESTAMPTZ '2024-01-29 00:00:00+00') WHERE rank <= 3
+"""
+
+
 def sensor_completeness_daily(spark: SparkSession, root: str) -> DataFrame:
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.sensor_completeness_daily(r)

@@ -47,6 +47,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
 
 
+def materialize(df):
+    """Cut a long lineage that is reused several times: write ``df`` to the checkpoint
+    directory (shared storage on a cluster) and continue from the written copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below the work root."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"

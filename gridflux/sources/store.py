@@ -126,6 +126,7 @@ def upsert_table(
     time_col: str,
     schema: StructType,
     staging_dir: str,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` (partitioned by event_date).
 
@@ -133,9 +134,11 @@ def upsert_table(
     staged durably under ``staging_dir`` (the merge reads the table it
     replaces) and then swapped in with dynamic partition overwrite; untouched
     dates are never read or written. Running it again with the same updates
-    leaves the table unchanged.
+    leaves the table unchanged. ``check_keys=False`` skips the duplicate-key check
+    for updates that are unique by construction (one row per aggregation group).
     """
-    assert_unique_keys(updates, keys)
+    if check_keys:
+        assert_unique_keys(updates, keys)
     updates = with_event_date(updates.select(*schema.fieldNames()), time_col)
     if path_exists(spark, path):
         current = read_partitioned(spark, path, schema)

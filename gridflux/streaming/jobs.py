@@ -131,7 +131,10 @@ def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpo
 
 def _rollup_upsert(spark: SparkSession, table: str, keys: Sequence[str], time_col: str, schema: StructType, staging: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_table(spark, table, batch, keys, time_col, schema, f"{staging}/{batch_id}")
+        if batch.isEmpty():
+            return
+        # Update mode emits one row per aggregation group, so keys are unique by construction.
+        store.upsert_table(spark, table, batch, keys, time_col, schema, f"{staging}/{batch_id}", check_keys=False)
 
     return write
 
@@ -298,8 +301,10 @@ def run_sensor_status(spark: SparkSession, root: str, table: str, quarantine: st
     latest = best.select("sensor_id", "w.time", "w.reading_type", "w.value", "w.quality_flag")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         current = store.read_current(spark, table)
-        merged = batch if current is None else store.upsert(current, batch, ["sensor_id"])
+        merged = batch if current is None else store.upsert(current, batch, ["sensor_id"], check_keys=False)
         store.publish_version(merged, table)
 
     q1 = (
@@ -352,7 +357,12 @@ def run_generation_balance(spark: SparkSession, root: str, base: str, checkpoint
         )
 
         def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            store.upsert_table(spark, sides[name], batch, ["hour", "key"], "hour", SIDE_SCHEMA, f"{sides[name]}-staging/{batch_id}")
+            if batch.isEmpty():
+                return
+            store.upsert_table(
+                spark, sides[name], batch, ["hour", "key"], "hour", SIDE_SCHEMA, f"{sides[name]}-staging/{batch_id}",
+                check_keys=False,
+            )
             hours = batch.select("hour").distinct()
             d = _side_means(spark, sides["demand"], hours, "demand_mw")
             g = _side_means(spark, sides["generation"], hours, "generation_mw")
@@ -361,7 +371,9 @@ def run_generation_balance(spark: SparkSession, root: str, base: str, checkpoint
             if g is None:
                 g = spark.createDataFrame([], "hour timestamp, generation_mw double")
             rows = d.join(g, "hour", "full_outer").withColumn("surplus_mw", F.col("generation_mw") - F.col("demand_mw"))
-            store.upsert_table(spark, balance, rows, ["hour"], "hour", BALANCE_SCHEMA, f"{balance}-staging/{name}-{batch_id}")
+            store.upsert_table(
+                spark, balance, rows, ["hour"], "hour", BALANCE_SCHEMA, f"{balance}-staging/{name}-{batch_id}", check_keys=False
+            )
 
         q1 = (
             means.writeStream.outputMode("update")

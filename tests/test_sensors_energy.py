@@ -12,6 +12,7 @@ CASES = [
     (sensors.station_enrichment, sensors.STATION_ENRICHMENT_SQL),
     (sensors.silent_sensors, sensors.SILENT_SENSORS_SQL),
     (sensors.latest_per_sensor, sensors.LATEST_PER_SENSOR_SQL),
+    (sensors.latest_readings, sensors.LATEST_READINGS_SQL),
     (sensors.sensor_completeness_daily, sensors.SENSOR_COMPLETENESS_DAILY_SQL),
     (sensors.duplicate_reading_report, sensors.DUPLICATE_READING_REPORT_SQL),
     (sensors.feed_gap_report, sensors.FEED_GAP_REPORT_SQL),
