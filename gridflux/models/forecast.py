@@ -17,7 +17,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from gridflux.functions.grid import MICROS_PER_HOUR, hour_start
 
@@ -88,15 +88,13 @@ def fit_seasonal(partials: DataFrame, origins: DataFrame) -> tuple[DataFrame, Da
     return lines, slots
 
 
-def horizons_frame(spark: SparkSession, horizons: dict[str, timedelta]) -> DataFrame:
-    schema = StructType([StructField("horizon", StringType()), StructField("minutes", StringType())])
-    rows = [(k, str(int(v.total_seconds() // 60))) for k, v in horizons.items()]
-    return spark.createDataFrame(rows, schema).withColumn("minutes", F.col("minutes").cast("int"))
-
-
-def forecast(lines: DataFrame, slots: DataFrame, horizons: DataFrame) -> DataFrame:
-    """Forecast per (key, origin, horizon) at ``origin + horizon``: line plus the slot's term."""
-    targets = lines.join(F.broadcast(horizons), how="inner", on=F.lit(True)).withColumn(
+def forecast(lines: DataFrame, slots: DataFrame, horizons: dict[str, timedelta]) -> DataFrame:
+    """Forecast per (key, origin, horizon) at ``origin + horizon``: line plus the slot's term.
+    The horizons are a short fixed list, expanded inline on each fitted line."""
+    listed = F.array(
+        *[F.struct(F.lit(k).alias("horizon"), F.lit(int(v.total_seconds() // 60)).alias("minutes")) for k, v in horizons.items()]
+    )
+    targets = lines.withColumn("_h", F.explode(listed)).select("*", "_h.horizon", "_h.minutes").drop("_h").withColumn(
         "target_time", F.col("origin") + F.make_dt_interval(mins=F.col("minutes"))
     )
     targets = targets.select("*", *slot("target_time"))
@@ -110,7 +108,7 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Per key and horizon: the seasonal trend forecast from rows before ``origin``."""
     lines, slots = fit_seasonal(hourly_partials(series, key, value), origins_frame(spark, [origin]))
-    return forecast(lines, slots, horizons_frame(spark, horizons))
+    return forecast(lines, slots, horizons)
 
 
 def backtest(
@@ -124,7 +122,7 @@ def backtest(
     """Rolling-origin backtest: refit at every origin, score against the mean value at exactly the
     target time; per key and horizon the number of scored targets, MAE and MAPE."""
     lines, slots = fit_seasonal(hourly_partials(series, key, value), origins_frame(spark, origins))
-    preds = forecast(lines, slots, horizons_frame(spark, horizons))
+    preds = forecast(lines, slots, horizons)
     actuals = (
         series.where(F.col(value).isNotNull())
         .groupBy(F.col(key).alias("key"), F.col("time").alias("target_time"))

@@ -85,8 +85,8 @@ def boosted_demand_forecast(
         feats = demand_features(targets, observations, horizon)
         history = targets.where(F.col("time") <= cutoff)
         levels = history.groupBy("region").agg(F.avg("actual").alias("region_level"))
-        temp_mean = observations.where(F.col("time") <= cutoff).agg(F.avg("temp_c").alias("temp_mean"))
-        feats = materialize(_fill_from_training(feats.join(F.broadcast(temp_mean), how="inner", on=F.lit(True)), levels))
+        temp_mean = observations.where(F.col("time") <= cutoff).agg(F.avg("temp_c")).first()[0]  # one row
+        feats = materialize(_fill_from_training(feats.withColumn("temp_mean", F.lit(temp_mean).cast("double")), levels))
         train = feats.where(F.col("time") <= cutoff)
         model = fit_demand_model(train)
         if model_dir:

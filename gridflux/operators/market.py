@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from gridflux.functions.grid import MICROS_PER_HOUR, hour_start, utc_day
+from gridflux.operators.joins import bounded_broadcast
 from gridflux.operators.sequence import with_time_context
 
 
@@ -83,18 +84,23 @@ def merit_order(demand_hourly: DataFrame, stations: DataFrame, costs: DataFrame)
     then marks the stations that cover demand and the marginal one is the minimum
     (cost, station_id) among them, found by an aggregate.
     """
-    span = demand_hourly.agg(F.min("hour").alias("_h0"), F.max("hour").alias("_h1"))
+    span = demand_hourly.agg(F.min("hour").alias("h0"), F.max("hour").alias("h1")).first()  # one row
+    if span is None or span["h0"] is None:
+        return demand_hourly.select(
+            "hour", "demand_mw", F.lit(None).cast("double").alias("marginal_cost"), F.lit(None).cast("string").alias("marginal_station")
+        )
+    h0, h1 = F.lit(span["h0"]).cast("timestamp"), F.lit(span["h1"]).cast("timestamp")
     fleet = stations.where(F.col("capacity_mw").isNotNull() & (F.col("capacity_mw") > 0)).select(
         "station_id", "capacity_mw"
     )
-    iv = cost_intervals(costs).join(fleet, "station_id").join(F.broadcast(span), how="inner", on=F.lit(True))
+    iv = cost_intervals(costs).join(bounded_broadcast(fleet), "station_id")
     # An interval governs hour starts h with effective_from <= h < effective_to.
     first = F.timestamp_micros(F.ceil(F.unix_micros("effective_from") / F.lit(MICROS_PER_HOUR)).cast("long") * MICROS_PER_HOUR)
-    to_excl = F.coalesce(F.col("effective_to"), F.col("_h1") + F.expr("INTERVAL 1 HOUR"))
+    to_excl = F.coalesce(F.col("effective_to"), h1 + F.expr("INTERVAL 1 HOUR"))
     last = F.timestamp_micros(F.floor((F.unix_micros(to_excl) - 1) / F.lit(MICROS_PER_HOUR)).cast("long") * MICROS_PER_HOUR)
     spans = iv.select(
         "station_id", "capacity_mw", "cost",
-        F.greatest(first, F.col("_h0")).alias("a"), F.least(last, F.col("_h1")).alias("b"),
+        F.greatest(first, h0).alias("a"), F.least(last, h1).alias("b"),
     ).where(F.col("a") <= F.col("b"))
     curve = spans.select(
         "station_id", "capacity_mw", "cost", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("hour")

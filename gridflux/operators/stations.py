@@ -112,8 +112,10 @@ def stations_out_by_hour(outages: DataFrame, hours: DataFrame) -> DataFrame:
     Each outage is expanded to the hour starts it covers; an ongoing outage runs
     to the last hour in ``hours``. Expansion size follows outage duration.
     """
-    last = hours.agg(F.max("hour").alias("_last"))  # one row: attached to every outage
-    iv = valid_outages(outages).join(F.broadcast(last), how="inner", on=F.lit(True))
+    last = hours.agg(F.max("hour").alias("h")).first()["h"]  # one row
+    if last is None:
+        return outages.select("station_id", F.lit(None).cast("timestamp").alias("hour")).limit(0)
+    iv = valid_outages(outages).withColumn("_last", F.lit(last).cast("timestamp"))
     first_hour = F.timestamp_micros(
         F.ceil(F.unix_micros("started_at") / F.lit(MICROS_PER_HOUR)).cast("long") * MICROS_PER_HOUR
     )
@@ -134,15 +136,15 @@ def reserve_margin(demand_hourly: DataFrame, stations: DataFrame, outages: DataF
         "station_id", "capacity_mw"
     )
     fleet_dim = bounded_broadcast(fleet)
-    total = fleet.agg(F.sum("capacity_mw").alias("_total"))
+    total = fleet.agg(F.sum("capacity_mw").alias("t")).first()["t"]  # one row
     out = (
         stations_out_by_hour(outages, demand_hourly)
         .join(fleet_dim, "station_id")
         .groupBy("hour")
         .agg(F.sum("capacity_mw").alias("_out"))
     )
-    joined = demand_hourly.join(out, "hour", "left").join(F.broadcast(total), how="inner", on=F.lit(True))
-    available = F.coalesce(F.col("_total"), F.lit(0.0)) - F.coalesce(F.col("_out"), F.lit(0.0))
+    joined = demand_hourly.join(out, "hour", "left")
+    available = F.lit(float(total or 0.0)) - F.coalesce(F.col("_out"), F.lit(0.0))
     return joined.select(
         "hour",
         "demand_mw",
