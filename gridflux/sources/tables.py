@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -188,22 +189,31 @@ def scan_table(
     table: str,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Typed scan of one table, optionally bounded to ``[start, end)`` on its time column.
 
     The bounds are literals, so Catalyst pushes them into the Parquet reader
-    as row-group filters. Tables written by ``store.write_partitioned`` carry
-    an ``event_date`` partition column; for those the bounds are also applied
-    to it so whole date folders are pruned.
+    as row-group filters. With ``partitioned=True`` the table is a folder
+    partitioned by UTC ``event_date`` (as ``store.write_partitioned`` writes it);
+    the bounds are then also applied to that column so whole date folders are
+    pruned before any file is opened.
     """
-    df = spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
+    schema = SCHEMAS[table]
+    if partitioned:
+        schema = StructType([*schema.fields, StructField("event_date", DateType())])
+    df = spark.read.schema(schema).parquet(table_path(root, table))
     if start is None and end is None:
         return df
     time_col = F.col(TIME_COLUMNS[table])
     if start is not None:
         df = df.where(time_col >= _instant(start))
+        if partitioned:
+            df = df.where(F.col("event_date") >= F.to_date(_instant(start)))
     if end is not None:
         df = df.where(time_col < _instant(end))
+        if partitioned:
+            df = df.where(F.col("event_date") <= F.to_date(_instant(end)))
     return df
 
 
