@@ -228,7 +228,7 @@ def feed_gap_report(readings: DataFrame, min_gap: timedelta = timedelta(hours=1)
 
 def control_chart(readings: DataFrame, n: int = 20, k: float = 3.0, block_size: int = 1_000_000) -> DataFrame:
     """Statistical process control: compare each value with the mean and sample deviation of the
-    sensor's ``n`` previous numeric values; no verdict until ``n`` exist."""
+    sensor's ``n`` previous numeric values; no decision until ``n`` exist."""
     entries = readings.where(is_number("value")).select("sensor_id", "time", "value").withColumn(
         "_chunk", hour_chunk("time")
     )
