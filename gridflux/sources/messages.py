@@ -175,30 +175,51 @@ def to_power_generation(decoded: DataFrame) -> DataFrame:
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-def encode_readings(readings: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    """One UTF-8 JSON message per reading for the sensor topic (``topic``, ``key``, ``value``).
+def encode_messages(df: DataFrame, topic: str, key_col: str | None = None) -> DataFrame:
+    """One UTF-8 JSON message per row (``topic``, ``key``, ``value``), ready for a topic or file sink.
 
-    Times are UTC with six fraction digits and ``+00:00``; NULL fields are written
-    as JSON null, NaN as null; doubles keep their shortest exact representation.
+    Every column becomes a field: timestamps as UTC ISO-8601 with six fraction
+    digits and ``+00:00``, NULLs as JSON null (never omitted), NaN as null, doubles
+    in their shortest exact form. ``key_col`` (optional) becomes the UTF-8 key,
+    so a broker keeps one key's messages in order.
     """
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "timestamp":
+            c = F.date_format(c, ISO_MICROS_FORMAT)
+        elif f.dataType.typeName() in ("double", "float"):
+            c = F.when(~F.isnan(c), c)
+        fields.append(c.alias(f.name))
+    value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "UTF-8")
+    key = F.encode(F.col(key_col).cast("string"), "UTF-8") if key_col else F.lit(None).cast("binary")
+    return df.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
+
+
+def encode_readings(readings: DataFrame, topic: str = SENSOR_TOPIC, key_col: str | None = None) -> DataFrame:
+    """Sensor-topic messages for raw readings: the table row plus the station id and name."""
     from gridflux.functions.grid import station_of
 
-    body = F.struct(
-        F.date_format(F.col("time"), ISO_MICROS_FORMAT).alias("time"),
-        F.col("sensor_id"),
+    body = readings.select(
+        "time",
+        "sensor_id",
         station_of("sensor_id").alias("station_id"),
         F.col("location").alias("station_name"),
-        F.col("reading_type"),
-        F.when(~F.isnan("value"), F.col("value")).alias("value"),
-        F.col("unit"),
-        F.col("quality_flag"),
+        "reading_type",
+        "value",
+        "unit",
+        "quality_flag",
     )
-    json = F.to_json(body, {"ignoreNullFields": "false"})
-    return readings.select(
-        F.lit(topic).alias("topic"),
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(json, "UTF-8").alias("value"),
+    return encode_messages(body, topic, key_col)
+
+
+def encode_power(generation: DataFrame, stations: DataFrame, topic: str = POWER_TOPIC) -> DataFrame:
+    """Power-topic messages for generation rows, with the station's name, type and capacity."""
+    dim = stations.select("station_id", "station_name", "station_type", "capacity_mw")
+    body = generation.join(F.broadcast(dim), "station_id", "left").select(
+        "time", "station_id", "station_name", "station_type", "generation_mw", "capacity_mw", "capacity_factor"
     )
+    return encode_messages(body, topic)
 
 
 def retention_filter(records: DataFrame, as_of, retention_days: dict[str, int] | None = None) -> DataFrame:

@@ -199,3 +199,23 @@ def test_lag_percentiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if math.isclose(x, v, rel_tol=1e-9, abs_tol=1e-6)]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_power_messages_round_trip(spark, odd):
+    from pyspark.sql import functions as F
+
+    from compare import _norm
+    from gridflux.sources.tables import scan_table
+
+    gen = scan_table(spark, odd, "power_generation").where("time IS NOT NULL AND station_id IS NOT NULL")
+    records = messages.encode_power(gen, scan_table(spark, odd, "grid_stations")).withColumn(
+        "partition", F.lit(0)
+    ).withColumn("offset", F.monotonically_increasing_id())
+    decoded = messages.decode(records, messages.POWER_TOPIC)
+    assert decoded.where("reason IS NOT NULL").count() == 0
+    # Messages that carried both values: those are never changed by the decoder.
+    back = messages.to_power_generation(decoded.where("m.generation_mw IS NOT NULL AND m.capacity_factor IS NOT NULL"))
+    both = "generation_mw IS NOT NULL AND capacity_factor IS NOT NULL AND NOT isnan(generation_mw) AND NOT isnan(capacity_factor)"
+    cols = ["time", "station_id", "generation_mw", "capacity_factor"]
+    pick = lambda df: sorted((tuple(_norm(v) for v in r) for r in df.where(both).select(*cols).collect()), key=str)
+    assert pick(back) == pick(gen)
