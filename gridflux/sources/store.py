@@ -151,8 +151,15 @@ def upsert_table(
     staged = spark.read.parquet(staging_dir)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ordered = [F.col(PARTITION_COLUMN), *[F.col(k) for k in keys]]
     try:
-        staged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+        (
+            staged.repartitionByRange(*ordered)
+            .sortWithinPartitions(*ordered)
+            .write.mode("overwrite")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(path)
+        )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return read_partitioned(spark, path, schema).drop(PARTITION_COLUMN)
