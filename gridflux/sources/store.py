@@ -149,19 +149,15 @@ def upsert_table(
     merged = upsert(current, updates, [*keys, PARTITION_COLUMN], check_keys=False)
     merged.write.mode("overwrite").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     ordered = [F.col(PARTITION_COLUMN), *[F.col(k) for k in keys]]
-    try:
-        (
-            staged.repartitionByRange(*ordered)
-            .sortWithinPartitions(*ordered)
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        staged.repartitionByRange(*ordered)
+        .sortWithinPartitions(*ordered)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")  # replace only the dates present in ``staged``
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
     return read_partitioned(spark, path, schema).drop(PARTITION_COLUMN)
 
 
