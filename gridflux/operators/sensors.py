@@ -348,6 +348,8 @@ def reading_feature_pivot(readings: DataFrame, specs: DataFrame, minutes: int =
     extra pass to discover them.
     """
     types = sorted(r[0] for r in specs.select("reading_type").distinct().limit(1001).collect())
+    if len(types) > 1000:
+        raise ValueError("reading_specs is not a small lookup table")
     numeric = readings.where(is_number("value")).withColumn("_ntype", normalized_type("reading_type"))
     numeric = numeric.where(F.col("_ntype").isin(types))
     wide = (
