@@ -196,3 +196,17 @@ def remaining_life(health: DataFrame, origin: datetime, start: datetime, end: da
         F.when(ok, last_fit).alias("last_fit"),
         F.when(ok, remaining).alias("remaining_days"),
     )
+
+
+def health_watchlist(health: DataFrame, floor: float = 80.0, drop: float = 5.0, days: int = 7) -> DataFrame:
+    """Station-days to look at: health below ``floor`` ('low'), or at least ``drop`` points below
+    the same station's score ``days`` days earlier ('falling'), or both. The earlier score is
+    an equi-join on (station, day − days), so no per-station ordering is needed."""
+    earlier = health.select("station_id", F.date_add("day", days).alias("day"), F.col("health").alias("_before"))
+    j = health.join(earlier, ["station_id", "day"], "left").withColumn("change_7d", F.col("health") - F.col("_before"))
+    low = F.col("health") < floor
+    falling = F.coalesce(F.col("change_7d") <= -drop, F.lit(False))
+    reason = F.when(low & falling, "both").when(low, "low").when(falling, "falling")
+    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "station_id", "day", "health", "change_7d", "reason"
+    )

@@ -155,6 +155,20 @@ FROM o LEFT JOIN h ON h.station_id = o.station_id
 GROUP BY 1, 2, 3
 """
 
+def station_health_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Daily watch list: stations with health under 80 or 5 points below a week earlier."""
+    return stations.health_watchlist(equipment_health_table(spark, root))
+
+
+STATION_HEALTH_WATCHLIST_SQL = f"""
+WITH h AS ({EQUIPMENT_HEALTH_SQL}),
+j AS (SELECT a.station_id, a.day, a.health, a.health - b.health AS change_7d
+      FROM h a LEFT JOIN h b ON b.station_id = a.station_id AND b.day = a.day - 7)
+SELECT station_id, day, health, change_7d,
+       CASE WHEN health < 80 AND change_7d <= -5 THEN 'both' WHEN health < 80 THEN 'low' ELSE 'falling' END AS reason
+FROM j WHERE health < 80 OR change_7d <= -5
+"""
+
 # ----------------------------------------------------------------------------- market
 
 

@@ -10,6 +10,7 @@ CASES = [
     (grid.reserve_margin, grid.RESERVE_MARGIN_SQL),
     (grid.remaining_useful_life, grid.REMAINING_USEFUL_LIFE_SQL),
     (grid.health_before_outage, grid.HEALTH_BEFORE_OUTAGE_SQL),
+    (grid.station_health_watchlist, grid.STATION_HEALTH_WATCHLIST_SQL),
     (grid.current_prices, grid.CURRENT_PRICES_SQL),
     (grid.price_daily_stats, grid.PRICE_DAILY_STATS_SQL),
     (grid.price_spike_events, grid.PRICE_SPIKE_EVENTS_SQL),
