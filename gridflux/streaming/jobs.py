@@ -68,10 +68,12 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence
     return w.trigger(availableNow=True).start(path)
 
 
-def quarantine_future(df: DataFrame, path: str, checkpoint: str) -> tuple[DataFrame, StreamingQuery]:
-    """Split off future-dated rows into a quarantine table; return the remaining stream."""
-    q = _file_sink(df.where(is_future()), path, checkpoint)
-    return df.where(~is_future()), q
+def quarantine_future(
+    df: DataFrame, path: str, checkpoint: str, after: datetime = FUTURE_AFTER
+) -> tuple[DataFrame, StreamingQuery]:
+    """Split rows timed after ``after`` into a quarantine table; return the remaining stream."""
+    q = _file_sink(df.where(is_future(after=after)), path, checkpoint)
+    return df.where(~is_future(after=after)), q
 
 
 # ----------------------------------------------------------------------------- ingest
@@ -139,14 +141,14 @@ def _rollup_upsert(spark: SparkSession, table: str, keys: Sequence[str], time_co
     return write
 
 
-def run_hourly_rollup(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str) -> list[StreamingQuery]:
+def run_hourly_rollup(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
     """Hourly rollup per sensor and type with two hours of allowed lateness, upserted per micro-batch.
 
     Update mode emits the full current aggregate of every group a batch touched,
     and the upsert replaces that group in the table, so replays are harmless.
     """
     src = table_stream(spark, root, "sensor_readings")
-    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine")
+    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
     agg = (
         on_time.withWatermark("time", LATENESS)
         .groupBy(F.window("time", "1 hour").alias("w"), "sensor_id", "reading_type")
@@ -174,10 +176,10 @@ SLIDING_SCHEMA = StructType(
 )
 
 
-def run_sliding_rollup(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str) -> list[StreamingQuery]:
+def run_sliding_rollup(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
     """One-hour windows sliding every 15 minutes per sensor and type, upserted per micro-batch."""
     src = table_stream(spark, root, "sensor_readings")
-    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine")
+    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
     agg = (
         on_time.withWatermark("time", LATENESS)
         .groupBy(F.window("time", "1 hour", "15 minutes").alias("w"), "sensor_id", "reading_type")
@@ -241,11 +243,11 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     )
 
 
-def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantine: str, checkpoints: str) -> list[StreamingQuery]:
+def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
     """Publish one alert message per (sensor_id, time) holding a flagged or out-of-range reading."""
     src = table_stream(spark, root, "sensor_readings")
     specs = spark.read.schema(SCHEMAS["reading_specs"]).parquet(table_path(root, "reading_specs"))
-    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine")
+    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
     alerts = (
         qualifying_alerts(on_time.withWatermark("time", LATENESS), specs)
         .dropDuplicates(["sensor_id", "time"])
@@ -256,7 +258,7 @@ def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantin
 
 def run_alert_episodes(
     spark: SparkSession, root: str, out: str, control_dir: str, quarantine: str, checkpoints: str,
-    gap: str = "5 minutes", min_count: int = 2,
+    gap: str = "5 minutes", min_count: int = 2, future_after: datetime = FUTURE_AFTER,
 ) -> list[StreamingQuery]:
     """Merge each sensor's alerts into sessions separated by ``gap`` and emit each closed episode once.
 
@@ -265,7 +267,7 @@ def run_alert_episodes(
     """
     src = table_stream(spark, root, "sensor_readings")
     specs = spark.read.schema(SCHEMAS["reading_specs"]).parquet(table_path(root, "reading_specs"))
-    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine")
+    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
     control = stream_source(spark, control_dir, SCHEMAS["sensor_readings"])
     keys = qualifying_alerts(on_time, specs).select("sensor_id", "time").unionByName(control.select("sensor_id", "time"))
     episodes = (
@@ -289,14 +291,14 @@ def write_end_of_stream(spark: SparkSession, control_dir: str, at: datetime) ->
 # ----------------------------------------------------------------------------- status and balance
 
 
-def run_sensor_status(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str) -> list[StreamingQuery]:
+def run_sensor_status(spark: SparkSession, root: str, table: str, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
     """Keep the newest reading of each sensor; a late row replaces the status only if newer.
 
     The state is one row per sensor (no watermark needed: it does not grow with time)
     and each micro-batch publishes a new snapshot of the status table.
     """
     src = table_stream(spark, root, "sensor_readings")
-    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine")
+    on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
     best = on_time.groupBy("sensor_id").agg(F.max(F.struct("time", "value", "quality_flag", "reading_type")).alias("w"))
     latest = best.select("sensor_id", "w.time", "w.reading_type", "w.value", "w.quality_flag")
 
@@ -333,7 +335,9 @@ def _side_means(spark: SparkSession, path: str, hours: DataFrame, key: str) -> D
     return side.groupBy("hour").agg(F.sum("mean_mw").alias(key))
 
 
-def run_generation_balance(spark: SparkSession, root: str, base: str, checkpoints: str) -> str:
+def run_generation_balance(
+    spark: SparkSession, root: str, base: str, checkpoints: str, future_after: datetime = FUTURE_AFTER
+) -> str:
     """Hourly generation against demand, updated as each feed's micro-batches arrive.
 
     Each feed keeps its per-(hour, station or region) means in its own table; a
@@ -348,7 +352,7 @@ def run_generation_balance(spark: SparkSession, root: str, base: str, checkpoint
     ]
     for table, key, measure, name in feeds:
         src = table_stream(spark, root, table)
-        on_time, q0 = quarantine_future(src, f"{base}/quarantine_{name}", f"{checkpoints}/quarantine_{name}")
+        on_time, q0 = quarantine_future(src, f"{base}/quarantine_{name}", f"{checkpoints}/quarantine_{name}", future_after)
         means = (
             on_time.withWatermark("time", LATENESS)
             .groupBy(F.window("time", "1 hour").alias("w"), F.col(key).alias("key"))
