@@ -117,12 +117,16 @@ def run_generation_ingest(spark: SparkSession, records_path: str, table: str, re
 
 def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpoint: str, delay: str = "1 hour") -> list[StreamingQuery]:
     """Keep one copy of each (topic, value): producer retries repeat the same bytes shortly after.
-    State per copy lives until the broker-time watermark passes it by ``delay``."""
+
+    The state key is the topic and a SHA-256 digest of the bytes (a fixed 64 characters
+    instead of the whole message); state per copy lives until the broker-time
+    watermark passes it by ``delay``."""
     src = stream_source(spark, records_path, SCHEMAS["grid_messages"])
     deduped = (
         src.where(F.col("value").isNotNull())
+        .withColumn("_digest", F.sha2(F.col("value"), 256))
         .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["topic", "value"])
+        .dropDuplicatesWithinWatermark(["topic", "_digest"])
         .select("topic", "value", "partition", "offset", "timestamp")
     )
     return _await([_file_sink(deduped, out, checkpoint)])
