@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from gridflux.functions.grid import utc_day
 
+BROADCAST_DATES = 100_000  # distinct dates an update may touch and still be broadcast
+
 PARTITION_COLUMN = "event_date"
 
 
@@ -137,13 +139,18 @@ def upsert_table(
     leaves the table unchanged. ``check_keys=False`` skips the duplicate-key check
     for updates that are unique by construction (one row per aggregation group).
     """
+    from gridflux.session import materialize
+
+    # The updates feed the touched-date filter, the anti-join and the union: compute them once.
+    updates = materialize(with_event_date(updates.select(*schema.fieldNames()), time_col))
     if check_keys:
         assert_unique_keys(updates, keys)
-    updates = with_event_date(updates.select(*schema.fieldNames()), time_col)
     if path_exists(spark, path):
         current = read_partitioned(spark, path, schema)
         touched = updates.select(PARTITION_COLUMN).distinct()
-        current = current.join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
+        if touched.limit(BROADCAST_DATES + 1).count() <= BROADCAST_DATES:
+            touched = F.broadcast(touched)  # lets Spark prune the table's date folders at run time
+        current = current.join(touched, PARTITION_COLUMN, "left_semi")
     else:
         current = spark.createDataFrame([], updates.schema)
     merged = upsert(current, updates, [*keys, PARTITION_COLUMN], check_keys=False)
