@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from gridflux.functions.grid import utc_day
 
-BROADCAST_DATES = 100_000  # distinct dates an update may touch and still be broadcast
+BROADCAST_DATES = 100_000  # distinct dates an update may touch and still be listed literally
 
 PARTITION_COLUMN = "event_date"
 
@@ -148,9 +148,12 @@ def upsert_table(
     if path_exists(spark, path):
         current = read_partitioned(spark, path, schema)
         touched = updates.select(PARTITION_COLUMN).distinct()
-        if touched.limit(BROADCAST_DATES + 1).count() <= BROADCAST_DATES:
-            touched = F.broadcast(touched)  # lets Spark prune the table's date folders at run time
-        current = current.join(touched, PARTITION_COLUMN, "left_semi")
+        dates = [r[0] for r in touched.limit(BROADCAST_DATES + 1).collect()]
+        if len(dates) <= BROADCAST_DATES:
+            # A literal date list is a partition filter: untouched date folders are never listed or read.
+            current = current.where(F.col(PARTITION_COLUMN).isin(dates))
+        else:
+            current = current.join(touched, PARTITION_COLUMN, "left_semi")
     else:
         current = spark.createDataFrame([], updates.schema)
     merged = upsert(current, updates, [*keys, PARTITION_COLUMN], check_keys=False)
