@@ -63,6 +63,7 @@ def origins_frame(spark: SparkSession, origins: Sequence[datetime]) -> DataFrame
 def fit_seasonal(partials: DataFrame, origins: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines per (key, origin) and seasonal terms per (key, origin, dow, hod) from hourly partials
     strictly before each origin. Origins must fall on UTC hour starts."""
+    # Origins are a short list given by the caller; each partial joins the origins after it.
     before = partials.join(F.broadcast(origins), F.col("h") < F.col("origin"))
     sums = before.groupBy("key", "origin").agg(
         F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),

@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflux.operators.joins import bounded_broadcast
 from gridflux.operators.sequence import asof_join
 from gridflux.session import materialize
 
@@ -62,7 +63,7 @@ def fit_demand_model(train: DataFrame, max_iter: int = 30, max_depth: int = 5, s
 
 def _fill_from_training(feats: DataFrame, levels: DataFrame) -> DataFrame:
     """Missing lags fall back to the region's training mean (a pre-origin statistic)."""
-    f = feats.join(F.broadcast(levels), "region", "left")
+    f = feats.join(bounded_broadcast(levels), "region", "left")
     lvl = F.coalesce(F.col("region_level"), F.lit(0.0))
     return (
         f.withColumn("region_level", lvl)

@@ -215,8 +215,10 @@ def encode_readings(readings: DataFrame, topic: str = SENSOR_TOPIC, key_col: str
 
 def encode_power(generation: DataFrame, stations: DataFrame, topic: str = POWER_TOPIC) -> DataFrame:
     """Power-topic messages for generation rows, with the station's name, type and capacity."""
+    from gridflux.operators.joins import bounded_broadcast
+
     dim = stations.select("station_id", "station_name", "station_type", "capacity_mw")
-    body = generation.join(F.broadcast(dim), "station_id", "left").select(
+    body = generation.join(bounded_broadcast(dim), "station_id", "left").select(
         "time", "station_id", "station_name", "station_type", "generation_mw", "capacity_mw", "capacity_factor"
     )
     return encode_messages(body, topic)

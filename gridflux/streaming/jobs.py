@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from gridflux.functions.grid import flagged
 from gridflux.operators import quality, sensors
+from gridflux.operators.joins import bounded_broadcast
 from gridflux.sources import messages, store
 from gridflux.sources.tables import HOURLY_AGGREGATES, SCHEMAS, table_path
 
@@ -335,7 +336,7 @@ SIDE_SCHEMA = StructType(
 def _side_means(spark: SparkSession, path: str, hours: DataFrame, key: str) -> DataFrame | None:
     if not store.path_exists(spark, path):
         return None
-    side = spark.read.parquet(path).join(F.broadcast(hours), "hour", "left_semi")
+    side = spark.read.parquet(path).join(bounded_broadcast(hours), "hour", "left_semi")
     return side.groupBy("hour").agg(F.sum("mean_mw").alias(key))
 
 
