@@ -249,14 +249,19 @@ def control_chart(readings: DataFrame, n: int = 20, k: float = 3.0, block_size:
 
 
 def trend_runs(readings: DataFrame, min_len: int = 4) -> DataFrame:
-    """Maximal rising, falling or flat runs in each sensor's numeric series (repeated rows once)."""
+    """Maximal rising, falling or flat runs in each sensor's numeric series (repeated rows once).
+
+    Entries are ordered by time and value, then by the remaining columns: rows tied on
+    time and value differ elsewhere once exact repeats are gone, so the order is total
+    and every pass below sees the same sequence.
+    """
+    order = ["time", "value", "location", "reading_type", "unit", "quality_flag"]
     entries = (
         readings.where(is_number("value"))
         .dropDuplicates(READING_COLUMNS)
-        .select("sensor_id", "time", "value")
+        .select("sensor_id", *order)
         .withColumn("_chunk", hour_chunk("time"))
     )
-    order = ["time", "value"]
     steps = previous_row(entries, ["sensor_id"], order, "_chunk", ["time", "value"]).where(F.col("prev").isNotNull())
     steps = steps.withColumn(
         "direction",

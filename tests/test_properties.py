@@ -71,3 +71,17 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
     again = spark.read.parquet(base + "/t")
     assert again.count() == first > 0
     assert again.select("source_partition", "source_offset").distinct().count() == first
+
+
+def test_trend_runs_with_entries_tied_on_time_and_value(spark):
+    # Made-up series: two rows share a time and value but differ in their flag.
+    t = lambda m: datetime(2024, 1, 5, 10, m, tzinfo=UTC)
+    rows = [
+        _reading(t(0), "S-A", 1.0), _reading(t(1), "S-A", 2.0), _reading(t(2), "S-A", 3.0, 0),
+        _reading(t(2), "S-A", 3.0, 1), _reading(t(3), "S-A", 3.0), _reading(t(4), "S-A", 3.0),
+        _reading(t(5), "S-A", 2.0), _reading(t(6), "S-A", 1.0), _reading(t(7), "S-A", 0.0),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["sensor_readings"])
+    got = sorted((r["direction"], r["start_time"].minute, r["end_time"].minute, r["length"]) for r in sensors.trend_runs(df).collect())
+    # Entries: 1, 2, 3, 3, 3, 3, 2, 1, 0 -> rising x3, flat x4, falling x4.
+    assert got == [("falling", 4, 7, 4), ("flat", 2, 4, 4)]
