@@ -286,16 +286,20 @@ def trend_runs(readings: DataFrame, min_len: int = 4) -> DataFrame:
 
 
 def frequency_excursions(readings: DataFrame, specs: DataFrame, min_len: int = 3) -> DataFrame:
-    """Runs of at least ``min_len`` consecutive out-of-band frequency readings per sensor."""
+    """Runs of at least ``min_len`` consecutive out-of-band frequency readings per sensor.
+
+    Entries are ordered by time and value, then by the remaining columns, a total
+    order once exact repeats are dropped, so the lag and run-id passes agree.
+    """
+    order = ["time", "value", "location", "reading_type", "unit", "quality_flag"]
     freq = (
         readings.where((normalized_type("reading_type") == "frequency") & is_number("value"))
         .dropDuplicates(READING_COLUMNS)
     )
     checked = range_flags(with_spec(freq, specs)).select(
-        "sensor_id", "time", "value", F.coalesce("out_of_range", F.lit(False)).alias("oob"),
+        "sensor_id", *order, F.coalesce("out_of_range", F.lit(False)).alias("oob"),
         F.abs(F.col("value") - F.col("_base")).alias("abs_dev"),
     ).withColumn("_chunk", hour_chunk("time"))
-    order = ["time", "value"]
     with_prev = previous_row(checked, ["sensor_id"], order, "_chunk", ["oob"])
     starts = F.col("oob") & (F.col("prev").isNull() | ~F.col("prev.oob"))
     runs = running_total(with_prev, ["sensor_id"], order, "_chunk", starts.cast("int"), "_run")

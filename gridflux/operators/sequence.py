@@ -38,8 +38,8 @@ def previous_row(
     ``chunk`` must be a column that never decreases along ``order`` (e.g. the
     hour of the first order column). The first row of a chunk takes the last
     row of the nearest earlier non-empty chunk of its key; the first row of a
-    key gets NULL. Rows tied on every ``order`` column get an arbitrary but
-    consistent order.
+    key gets NULL. ``order`` should be total; rows tied on it are taken in an
+    arbitrary order, which is harmless only when they carry equal values.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     inner = Window.partitionBy(*keys, chunk).orderBy(*order)
