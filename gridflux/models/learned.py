@@ -52,7 +52,7 @@ def demand_features(targets: DataFrame, observations: DataFrame, horizon: timede
     return out.withColumn("hour", F.hour("time").cast("double")).withColumn("dow", F.dayofweek("time").cast("double"))
 
 
-def fit_demand_model(train: DataFrame, max_iter: int = 30, max_depth: int = 5, step: float = 0.2, seed: int = 42) -> PipelineModel:
+def fit_demand_model(train: DataFrame, max_iter: int = 20, max_depth: int = 5, step: float = 0.3, seed: int = 42) -> PipelineModel:
     indexer = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
     gbt = GBTRegressor(
