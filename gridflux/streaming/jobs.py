@@ -329,68 +329,75 @@ BALANCE_SCHEMA = StructType(
     + [StructField(c, DoubleType()) for c in ("demand_mw", "generation_mw", "surplus_mw")]
 )
 SIDE_SCHEMA = StructType(
-    [StructField("hour", TimestampType()), StructField("key", StringType()), StructField("mean_mw", DoubleType())]
+    [
+        StructField("hour", TimestampType()),
+        StructField("feed", StringType()),
+        StructField("key", StringType()),
+        StructField("mean_mw", DoubleType()),
+    ]
+)
+BALANCE_FEEDS = (
+    ("power_generation", "station_id", "generation_mw", "generation"),
+    ("power_demand", "region", "demand_mw", "demand"),
 )
-
-
-def _side_means(spark: SparkSession, path: str, hours: DataFrame, key: str) -> DataFrame | None:
-    if not store.path_exists(spark, path):
-        return None
-    side = spark.read.parquet(path).join(bounded_broadcast(hours), "hour", "left_semi")
-    return side.groupBy("hour").agg(F.sum("mean_mw").alias(key))
 
 
 def run_generation_balance(
     spark: SparkSession, root: str, base: str, checkpoints: str, future_after: datetime = FUTURE_AFTER
 ) -> str:
-    """Hourly generation against demand, updated as each feed's micro-batches arrive.
+    """Hourly generation against demand, updated as micro-batches of either feed arrive.
 
-    Each feed keeps its per-(hour, station or region) means in its own table; a
-    micro-batch upserts the means it changed and then recomputes the balance of
-    just the hours it touched from both side tables.
+    Both feeds are unioned into one stream, each with its own two-hour watermark,
+    and averaged per (feed, hour, station or region). Each micro-batch upserts the
+    means it changed into a side table, then recomputes the balance of just the
+    hours it touched from that table and upserts those rows.
     """
-    balance = base + "/balance"
-    sides = {"generation": base + "/generation_means", "demand": base + "/demand_means"}
-    feeds = [
-        ("power_generation", "station_id", "generation_mw", "generation"),
-        ("power_demand", "region", "demand_mw", "demand"),
-    ]
-    for table, key, measure, name in feeds:
-        src = table_stream(spark, root, table)
-        on_time, q0 = quarantine_future(src, f"{base}/quarantine_{name}", f"{checkpoints}/quarantine_{name}", future_after)
-        means = (
-            on_time.withWatermark("time", LATENESS)
-            .groupBy(F.window("time", "1 hour").alias("w"), F.col(key).alias("key"))
-            .agg(F.avg(measure).alias("mean_mw"))
-            .select(F.col("w.start").alias("hour"), "key", "mean_mw")
+    balance, side = base + "/balance", base + "/means"
+    inputs, quarantines = [], []
+    for table, key, measure, name in BALANCE_FEEDS:
+        on_time, q0 = quarantine_future(
+            table_stream(spark, root, table), f"{base}/quarantine_{name}", f"{checkpoints}/quarantine_{name}", future_after
         )
-
-        def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            if batch.isEmpty():
-                return
-            store.upsert_table(
-                spark, sides[name], batch, ["hour", "key"], "hour", SIDE_SCHEMA, f"{sides[name]}-staging/{batch_id}",
-                check_keys=False,
-            )
-            hours = batch.select("hour").distinct()
-            d = _side_means(spark, sides["demand"], hours, "demand_mw")
-            g = _side_means(spark, sides["generation"], hours, "generation_mw")
-            if d is None:
-                d = spark.createDataFrame([], "hour timestamp, demand_mw double")
-            if g is None:
-                g = spark.createDataFrame([], "hour timestamp, generation_mw double")
-            rows = d.join(g, "hour", "full_outer").withColumn("surplus_mw", F.col("generation_mw") - F.col("demand_mw"))
-            store.upsert_table(
-                spark, balance, rows, ["hour"], "hour", BALANCE_SCHEMA, f"{balance}-staging/{name}-{batch_id}", check_keys=False
+        quarantines.append(q0)
+        inputs.append(
+            on_time.withWatermark("time", LATENESS).select(
+                F.lit(name).alias("feed"), "time", F.col(key).alias("key"), F.col(measure).alias("mw")
             )
+        )
+    means = (
+        inputs[0].unionByName(inputs[1])
+        .groupBy("feed", F.window("time", "1 hour").alias("w"), "key")
+        .agg(F.avg("mw").alias("mean_mw"))
+        .select(F.col("w.start").alias("hour"), "feed", "key", "mean_mw")
+    )
 
-        q1 = (
-            means.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .foreachBatch(write)
-            .trigger(availableNow=True)
-            .start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        store.upsert_table(
+            spark, side, batch, ["hour", "feed", "key"], "hour", SIDE_SCHEMA, f"{side}-staging/{batch_id}", check_keys=False
+        )
+        hours = bounded_broadcast(batch.select("hour").distinct())
+        totals = (
+            spark.read.parquet(side)
+            .join(hours, "hour", "left_semi")
+            .groupBy("hour")
+            .agg(
+                F.sum(F.when(F.col("feed") == "demand", F.col("mean_mw"))).alias("demand_mw"),
+                F.sum(F.when(F.col("feed") == "generation", F.col("mean_mw"))).alias("generation_mw"),
+            )
+            .withColumn("surplus_mw", F.col("generation_mw") - F.col("demand_mw"))
+        )
+        store.upsert_table(
+            spark, balance, totals, ["hour"], "hour", BALANCE_SCHEMA, f"{balance}-staging/{batch_id}", check_keys=False
         )
-        _await([q0, q1])
-    return balance
 
+    q1 = (
+        means.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoints}/balance")
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await([*quarantines, q1])
+    return balance
