@@ -21,7 +21,10 @@ from gridflux.functions.grid import (
     utc_day,
 )
 from gridflux.operators.joins import bounded_broadcast
-from gridflux.operators.sequence import hour_chunk, previous_row, running_total, trailing_rows
+from gridflux.operators.sequence import previous_row, running_total, time_chunk, trailing_rows
+
+# Width of the time chunks ordered per-sensor passes work in (see ``sequence.time_chunk``).
+CHUNK_MINUTES = 15
 
 READING_COLUMNS = ["time", "sensor_id", "location", "reading_type", "value", "unit", "quality_flag"]
 
@@ -209,9 +212,11 @@ def reading_quantiles_daily(readings: DataFrame, accuracy: int = 1000) -> DataFr
     )
 
 
-def feed_gap_report(readings: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+def feed_gap_report(
+    readings: DataFrame, min_gap: timedelta = timedelta(hours=1), chunk_minutes: int = CHUNK_MINUTES
+) -> DataFrame:
     """Every silence longer than ``min_gap`` between consecutive distinct reading times of a sensor."""
-    times = readings.select("sensor_id", "time").distinct().withColumn("_chunk", hour_chunk("time"))
+    times = readings.select("sensor_id", "time").distinct().withColumn("_chunk", time_chunk("time", chunk_minutes))
     with_prev = previous_row(times, ["sensor_id"], ["time"], "_chunk", ["time"])
     gap = minutes_between("time", "prev.time")
     return (
@@ -226,11 +231,13 @@ def feed_gap_report(readings: DataFrame, min_gap: timedelta = timedelta(hours=1)
     )
 
 
-def control_chart(readings: DataFrame, n: int = 20, k: float = 3.0, block_size: int = 1_000_000) -> DataFrame:
+def control_chart(
+    readings: DataFrame, n: int = 20, k: float = 3.0, block_size: int = 1_000_000, chunk_minutes: int = CHUNK_MINUTES
+) -> DataFrame:
     """Statistical process control: compare each value with the mean and sample deviation of the
     sensor's ``n`` previous numeric values; no decision until ``n`` exist."""
     entries = readings.where(is_number("value")).select("sensor_id", "time", "value").withColumn(
-        "_chunk", hour_chunk("time")
+        "_chunk", time_chunk("time", chunk_minutes)
     )
     stats = trailing_rows(entries, ["sensor_id"], ["time", "value"], "_chunk", "value", n, block_size)
     full = F.col("prev_count") >= n
@@ -248,7 +255,7 @@ def control_chart(readings: DataFrame, n: int = 20, k: float = 3.0, block_size:
     )
 
 
-def trend_runs(readings: DataFrame, min_len: int = 4) -> DataFrame:
+def trend_runs(readings: DataFrame, min_len: int = 4, chunk_minutes: int = CHUNK_MINUTES) -> DataFrame:
     """Maximal rising, falling or flat runs in each sensor's numeric series (repeated rows once).
 
     Entries are ordered by time and value, then by the remaining columns: rows tied on
@@ -260,7 +267,7 @@ def trend_runs(readings: DataFrame, min_len: int = 4) -> DataFrame:
         readings.where(is_number("value"))
         .dropDuplicates(READING_COLUMNS)
         .select("sensor_id", *order)
-        .withColumn("_chunk", hour_chunk("time"))
+        .withColumn("_chunk", time_chunk("time", chunk_minutes))
     )
     steps = previous_row(entries, ["sensor_id"], order, "_chunk", ["time", "value"]).where(F.col("prev").isNotNull())
     steps = steps.withColumn(
@@ -285,7 +292,9 @@ def trend_runs(readings: DataFrame, min_len: int = 4) -> DataFrame:
     )
 
 
-def frequency_excursions(readings: DataFrame, specs: DataFrame, min_len: int = 3) -> DataFrame:
+def frequency_excursions(
+    readings: DataFrame, specs: DataFrame, min_len: int = 3, chunk_minutes: int = CHUNK_MINUTES
+) -> DataFrame:
     """Runs of at least ``min_len`` consecutive out-of-band frequency readings per sensor.
 
     Entries are ordered by time and value, then by the remaining columns, a total
@@ -299,7 +308,7 @@ def frequency_excursions(readings: DataFrame, specs: DataFrame, min_len: int = 3
     checked = range_flags(with_spec(freq, specs)).select(
         "sensor_id", *order, F.coalesce("out_of_range", F.lit(False)).alias("oob"),
         F.abs(F.col("value") - F.col("_base")).alias("abs_dev"),
-    ).withColumn("_chunk", hour_chunk("time"))
+    ).withColumn("_chunk", time_chunk("time", chunk_minutes))
     with_prev = previous_row(checked, ["sensor_id"], order, "_chunk", ["oob"])
     starts = F.col("oob") & (F.col("prev").isNull() | ~F.col("prev.oob"))
     runs = running_total(with_prev, ["sensor_id"], order, "_chunk", starts.cast("int"), "_run")
@@ -317,14 +326,16 @@ def frequency_excursions(readings: DataFrame, specs: DataFrame, min_len: int = 3
     )
 
 
-def gap_interpolation(readings: DataFrame, step_minutes: int = 5, max_gap_minutes: int = 30) -> DataFrame:
+def gap_interpolation(
+    readings: DataFrame, step_minutes: int = 5, max_gap_minutes: int = 30, chunk_minutes: int = 60
+) -> DataFrame:
     """Each sensor on a UTC-aligned grid: bucket means where observed, linear fill of inner gaps
     no longer than ``max_gap_minutes``; no extrapolation."""
     observed = (
         readings.where(is_number("value"))
         .groupBy("sensor_id", bucket_start("time", step_minutes).alias("bucket"))
         .agg(F.avg("value").alias("value"))
-        .withColumn("_chunk", hour_chunk("bucket"))
+        .withColumn("_chunk", time_chunk("bucket", chunk_minutes))
     )
     with_prev = previous_row(observed, ["sensor_id"], ["bucket"], "_chunk", ["bucket", "value"])
     step = F.expr(f"INTERVAL {step_minutes} MINUTES")

@@ -122,9 +122,18 @@ def day_chunk(ts: str | Column) -> Column:
     return F.floor(F.unix_micros(col(ts)) / (24 * 60 * MICROS_PER_MINUTE)).cast("long")
 
 
+def time_chunk(ts: str | Column, minutes: int) -> Column:
+    """Whole ``minutes``-wide periods since the epoch, a chunk column for ordered per-key stitching.
+
+    The width bounds the rows one window task holds for the densest key: about that
+    key's rows per period. Narrower chunks cost a larger (but small) summary table.
+    """
+    return F.floor(F.unix_micros(col(ts)) / (minutes * MICROS_PER_MINUTE)).cast("long")
+
+
 def hour_chunk(ts: str | Column) -> Column:
     """Whole hours since the epoch, a chunk column for ordered per-key stitching."""
-    return F.floor(F.unix_micros(col(ts)) / (60 * MICROS_PER_MINUTE)).cast("long")
+    return time_chunk(ts, 60)
 
 
 def with_time_context(df: DataFrame, ts: str, lookback_minutes: int, chunk_minutes: int = 24 * 60) -> DataFrame:
