@@ -85,3 +85,13 @@ def test_trend_runs_with_entries_tied_on_time_and_value(spark):
     got = sorted((r["direction"], r["start_time"].minute, r["end_time"].minute, r["length"]) for r in sensors.trend_runs(df).collect())
     # Entries: 1, 2, 3, 3, 3, 3, 2, 1, 0 -> rising x3, flat x4, falling x4.
     assert got == [("falling", 4, 7, 4), ("flat", 2, 4, 4)]
+
+
+def test_run_operators_do_not_depend_on_chunk_width(spark, sf001):
+    r = scan_table(spark, sf001, "sensor_readings")
+    specs = scan_table(spark, sf001, "reading_specs")
+    assert rows(sensors.trend_runs(r, chunk_minutes=1)) == rows(sensors.trend_runs(r, chunk_minutes=24 * 60))
+    assert rows(sensors.frequency_excursions(r, specs, chunk_minutes=1)) == rows(
+        sensors.frequency_excursions(r, specs, chunk_minutes=24 * 60)
+    )
+    assert rows(sensors.feed_gap_report(r, chunk_minutes=1)) == rows(sensors.feed_gap_report(r, chunk_minutes=24 * 60))
