@@ -273,6 +273,9 @@ def run_alert_episodes(
     src = table_stream(spark, root, "sensor_readings")
     specs = spark.read.schema(SCHEMAS["reading_specs"]).parquet(table_path(root, "reading_specs"))
     on_time, q0 = quarantine_future(src, quarantine, checkpoints + "/quarantine", future_after)
+    if not store.path_exists(spark, control_dir):
+        # An empty control folder: the stream then closes episodes only as later alerts arrive.
+        spark.createDataFrame([], SCHEMAS["sensor_readings"]).write.parquet(control_dir)
     control = stream_source(spark, control_dir, SCHEMAS["sensor_readings"])
     keys = qualifying_alerts(on_time, specs).select("sensor_id", "time").unionByName(control.select("sensor_id", "time"))
     episodes = (

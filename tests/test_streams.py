@@ -74,3 +74,11 @@ def test_episodes_merge_alerts_closer_than_the_gap(spark, tmp_path):
         ("S-A", _t(0, 0).replace(tzinfo=None), _t(0, 7).replace(tzinfo=None), 3),
         ("S-B", _t(1, 0).replace(tzinfo=None), _t(1, 4, 59).replace(tzinfo=None), 2),
     ]
+
+
+def test_episodes_run_without_a_control_folder(spark, odd, tmp_path):
+    from gridflux.streaming import jobs
+
+    base = str(tmp_path)
+    jobs.run_alert_episodes(spark, odd, base + "/episodes", base + "/control", base + "/q", base + "/ck")
+    assert spark.read.parquet(base + "/episodes").columns == ["sensor_id", "episode_start", "episode_end", "alert_count"]
