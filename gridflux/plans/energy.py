@@ -15,6 +15,7 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
+    """MW per UTC hour and fuel (sum of station means) and each fuel's share of the hour."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.generation_mix(g)
 
@@ -28,6 +29,7 @@ SELECT hour, fuel_type, mw, mw / nullif(sum(mw) OVER (PARTITION BY hour), 0) AS
 
 
 def carbon_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Reported tons per MWh generated, per UTC hour."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.carbon_intensity(g)
 
@@ -40,6 +42,7 @@ SELECT hour, sum(t) AS tons, sum(m) AS mwh, sum(t) / nullif(sum(m), 0) AS intens
 
 
 def capacity_factor_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity factor statistics per fuel and the samples outside the expected band."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.capacity_factor_stats(g)
 
@@ -55,6 +58,7 @@ FROM power_generation GROUP BY 1
 
 
 def capacity_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Registered stations whose output exceeded 1.2 times capacity: count and worst case."""
     g, st = _tables(spark, root, "power_generation", "grid_stations")
     return energy.capacity_breaches(g, st)
 
@@ -69,6 +73,7 @@ GROUP BY 1
 
 
 def daily_station_energy(spark: SparkSession, root: str) -> DataFrame:
+    """MWh per station and UTC day from hourly mean output."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.daily_station_energy(g)
 
@@ -82,6 +87,7 @@ HAVING sum(c) > 0
 
 
 def renewable_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily hydro, wind and solar MWh against total MWh."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.renewable_share(g)
 
@@ -98,6 +104,7 @@ FROM h WHERE m IS NOT NULL GROUP BY 1
 
 
 def top_emitting_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The five stations with the largest reported emissions."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.top_emitting_stations(g)
 
@@ -111,6 +118,7 @@ SELECT rank, station_id, tons FROM (
 
 
 def ramp_rate_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Fastest rise and fall of each station's output per minute."""
     (g,) = _tables(spark, root, "power_generation")
     return energy.ramp_rate_extremes(g)
 
@@ -130,6 +138,7 @@ FROM u JOIN d ON u.station_id = d.station_id AND u.r = 1 AND d.r = 1
 
 
 def emissions_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Generation rows with missing emissions estimated from fuel factors."""
     g, f = _tables(spark, root, "power_generation", "emission_factors")
     return energy.emissions_backfill(g, f)
 
@@ -148,6 +157,7 @@ FROM j
 
 
 def demand_vs_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly total demand, total generation and the surplus."""
     d, g = _tables(spark, root, "power_demand", "power_generation")
     return energy.demand_vs_generation(d, g)
 
@@ -167,6 +177,7 @@ WHERE d.demand_mw IS NOT NULL OR g.generation_mw IS NOT NULL
 
 
 def demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, peak and load factor per region and UTC hour of day."""
     (d,) = _tables(spark, root, "power_demand")
     return energy.demand_profile(d)
 
@@ -179,6 +190,7 @@ FROM power_demand WHERE demand_mw IS NOT NULL GROUP BY 1, 2
 
 
 def forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Bias, MAE, RMSE and MAPE of the stored demand forecast per region."""
     (d,) = _tables(spark, root, "power_demand")
     return energy.forecast_error(d)
 
@@ -193,6 +205,7 @@ GROUP BY 1
 
 
 def peak_demand_top_days(spark: SparkSession, root: str) -> DataFrame:
+    """The three days of highest peak demand per region."""
     (d,) = _tables(spark, root, "power_demand")
     return energy.peak_demand_top_days(d)
 
@@ -206,6 +219,7 @@ SELECT region, rank, day, peak_mw FROM (
 
 
 def load_duration_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly regional load sorted high to low, with rank and exceedance share."""
     (d,) = _tables(spark, root, "power_demand")
     return energy.load_duration_curve(d)
 
@@ -219,6 +233,7 @@ SELECT region, hour, load_mw, rank, rank / count(*) OVER (PARTITION BY region) A
 
 
 def temperature_demand_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares sensitivity of demand to temperature per region, with R²."""
     (d,) = _tables(spark, root, "power_demand")
     return energy.temperature_sensitivity(d)
 

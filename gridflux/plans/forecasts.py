@@ -29,6 +29,7 @@ def seasonal_demand_forecast(spark: SparkSession, root: str, origin: datetime =
 
 
 def price_forecast(spark: SparkSession, root: str, origin: datetime = ORIGIN) -> DataFrame:
+    """Seasonal trend price forecast per node at four horizons."""
     use_utc(spark)
     prices = scan_table(spark, root, "market_prices")
     return fc.seasonal_forecast(spark, prices, "node", "price_per_mwh", origin).select(
@@ -37,6 +38,7 @@ def price_forecast(spark: SparkSession, root: str, origin: datetime = ORIGIN) ->
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling-origin backtest of the seasonal demand forecast over 14 daily origins."""
     use_utc(spark)
     demand = scan_table(spark, root, "power_demand")
     return fc.backtest(spark, demand, "region", "demand_mw", BACKTEST_ORIGINS).select(

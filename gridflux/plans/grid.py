@@ -74,6 +74,7 @@ FROM v
 
 
 def station_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Merged outage hours and availability per registered station over the window."""
     st, o = _tables(spark, root, "grid_stations", "outage_records")
     return stations.station_availability(st, o, WINDOW_START, WINDOW_END)
 
@@ -96,6 +97,7 @@ FROM (SELECT DISTINCT station_id FROM grid_stations) st LEFT JOIN p USING (stati
 
 
 def reserve_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly capacity of stations not in outage against total demand."""
     d, st, o = _tables(spark, root, "power_demand", "grid_stations", "outage_records")
     return stations.reserve_margin(energy.hourly_demand(d), st, o)
 
@@ -122,6 +124,7 @@ FROM a
 
 
 def remaining_useful_life(spark: SparkSession, root: str) -> DataFrame:
+    """Days until each station's fitted daily health line reaches 50."""
     health = equipment_health_table(spark, root)
     return stations.remaining_life(health, WINDOW_START, WINDOW_START, HEALTH_FIT_END)
 
@@ -140,6 +143,7 @@ FROM f
 
 
 def health_before_outage(spark: SparkSession, root: str) -> DataFrame:
+    """Station health in the week before each outage."""
     (o,) = _tables(spark, root, "outage_records")
     return stations.health_before_outage(equipment_health_table(spark, root), o)
 
@@ -173,6 +177,7 @@ FROM j WHERE health < 80 OR change_7d <= -5
 
 
 def current_prices(spark: SparkSession, root: str, as_of: datetime = PRICE_AS_OF) -> DataFrame:
+    """Latest price per node at the reference instant."""
     (p,) = _tables(spark, root, "market_prices")
     return market.current_prices(p, as_of)
 
@@ -185,6 +190,7 @@ SELECT node, time, price_per_mwh FROM (
 
 
 def price_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price statistics per node, with negative-price counts."""
     (p,) = _tables(spark, root, "market_prices")
     return market.price_daily_stats(p)
 
@@ -198,6 +204,7 @@ FROM market_prices WHERE price_per_mwh IS NOT NULL GROUP BY 1, 2
 
 
 def price_spike_events(spark: SparkSession, root: str) -> DataFrame:
+    """Prices above three times the node's trailing 24-hour mean."""
     (p,) = _tables(spark, root, "market_prices")
     return market.price_spikes(p)
 
@@ -219,6 +226,7 @@ def _merit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merit_order_marginal_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the cost and id of the station that covers demand in merit order."""
     return _merit(spark, root)
 
 
@@ -242,6 +250,7 @@ FROM d LEFT JOIN m ON d.hour = m.hour
 
 
 def trade_signals(spark: SparkSession, root: str, margin: float = 5.0) -> DataFrame:
+    """Buy, sell or hold per node and hour from price against marginal cost."""
     (p,) = _tables(spark, root, "market_prices")
     return market.trade_signals(p, _merit(spark, root), margin)
 
@@ -260,6 +269,7 @@ FROM p LEFT JOIN mo ON p.hour = mo.hour
 
 
 def weather_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored weather payloads flattened to one observation per region."""
     (w,) = _tables(spark, root, "weather_payloads")
     return weather.flatten_weather(w)
 
@@ -278,6 +288,7 @@ WEATHER_PAYLOAD_LOAD_SQL = f"SELECT * FROM {_OBS}"
 
 
 def latest_regional_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The newest weather observation per region name."""
     return weather.latest_regional_weather(weather_observations(spark, root))
 
 
@@ -288,6 +299,7 @@ SELECT region, time, payload_id, temp_c, wind_kph FROM (
 
 
 def weather_asof_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand rows with the region's latest weather within six hours before them."""
     (d,) = _tables(spark, root, "power_demand")
     return weather.attach_weather(d, weather_observations(spark, root))
 
@@ -306,6 +318,7 @@ FROM power_demand d LEFT JOIN LATERAL (
 
 
 def readings_reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings that break not-null or width constraints, with every reason."""
     (r,) = _tables(spark, root, "sensor_readings")
     return quality.conform(r)[1]
 

@@ -22,10 +22,12 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Broker records of the sensor and power topics that cannot be decoded, with a reason."""
     return messages.message_rejects(_records(spark, root))
 
 
 def unified_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable records of both topics, labelled by sensor id or station id."""
     return messages.unified_feed(_records(spark, root)).drop("timestamp")
 
 

@@ -29,6 +29,7 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def hourly_station_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly statistics per real station and normalised reading type."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.hourly_station_stats(r)
 
@@ -43,6 +44,7 @@ GROUP BY 1, 2, 3
 
 
 def reading_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's deviation from its rated base and whether it leaves the band."""
     r, s = _tables(spark, root, "sensor_readings", "reading_specs")
     return sensors.reading_range_check(r, s)
 
@@ -63,6 +65,7 @@ FROM {_MATCHED}
 
 
 def anomaly_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of flagged or out-of-range readings per station."""
     r, s = _tables(spark, root, "sensor_readings", "reading_specs")
     return sensors.anomaly_rate_daily(r, s)
 
@@ -78,6 +81,7 @@ SELECT station_id, day, readings, flagged, out_of_range, anomalous, anomalous /
 
 
 def station_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its station's registry attributes."""
     r, st = _tables(spark, root, "sensor_readings", "grid_stations")
     return sensors.station_enrichment(r, st)
 
@@ -90,6 +94,7 @@ LEFT JOIN grid_stations g USING (station_id)
 
 
 def silent_sensors(spark: SparkSession, root: str, as_of: datetime = SILENT_AS_OF, lookback: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Expected station sensors that sent nothing in the 30 minutes before ``as_of``."""
     r, st, s = _tables(spark, root, "sensor_readings", "grid_stations", "reading_specs")
     return sensors.silent_sensors(r, st, s, as_of, lookback)
 
@@ -104,6 +109,7 @@ WHERE NOT EXISTS (SELECT 1 FROM sensor_readings r WHERE r.sensor_id = e.sensor_i
 
 
 def latest_per_sensor(spark: SparkSession, root: str, as_of: datetime = STATUS_AS_OF) -> DataFrame:
+    """Current status: each sensor's newest reading at or before ``as_of``."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.latest_per_sensor(r, as_of)
 
@@ -133,6 +139,7 @@ SELECT sensor_id, rank, time, reading_type, value, quality_flag FROM (
 
 
 def sensor_completeness_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's 96 quarter-hour slots in which a sensor reported."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.sensor_completeness_daily(r)
 
@@ -146,6 +153,7 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def duplicate_reading_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and conflicting instants per sensor."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.duplicate_reading_report(r)
 
@@ -161,16 +169,19 @@ FROM k GROUP BY sensor_id HAVING sum(rows) - sum(variants) > 0 OR count(*) FILTE
 
 
 def distinct_active_sensors_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly row counts and a HyperLogLog estimate of reporting sensors."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.distinct_active_sensors_hourly(r)
 
 
 def reading_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily 5th, 50th and 95th percentiles per sensor."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.reading_quantiles_daily(r)
 
 
 def feed_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Silences longer than an hour in each sensor's feed."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.feed_gap_report(r)
 
@@ -184,6 +195,7 @@ FROM l WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 1 hour
 
 
 def control_chart_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far from the mean of the sensor's previous 20 readings."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.control_chart(r)
 
@@ -200,6 +212,7 @@ FROM w
 
 
 def trend_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rising, falling and flat runs of at least four readings per sensor."""
     (r,) = _tables(spark, root, "sensor_readings")
     return sensors.trend_runs(r)
 
@@ -221,6 +234,7 @@ FROM r GROUP BY sensor_id, run HAVING count(*) + 1 >= 4
 
 
 def frequency_excursion_events(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of at least three consecutive out-of-band frequency readings."""
     r, s = _tables(spark, root, "sensor_readings", "reading_specs")
     return sensors.frequency_excursions(r, s)
 
@@ -261,6 +275,7 @@ FROM f
 
 
 def reading_feature_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and 15-minute interval, the mean of each rated type as a column."""
     r, s = _tables(spark, root, "sensor_readings", "reading_specs")
     return sensors.reading_feature_pivot(r, s)
 
@@ -279,6 +294,7 @@ GROUP BY 1, 2
 
 
 def equipment_health_table(spark: SparkSession, root: str) -> DataFrame:
+    """The daily health index per station (not stored)."""
     r, s = _tables(spark, root, "sensor_readings", "reading_specs")
     return sensors.equipment_health(r, s)
 
@@ -329,6 +345,7 @@ WHERE rn = 1
 
 
 def orphan_station_references(spark: SparkSession, root: str) -> DataFrame:
+    """Station ids used by other tables that the registry lacks, per source."""
     r, g, o, c, st = _tables(
         spark, root, "sensor_readings", "power_generation", "outage_records", "generation_costs", "grid_stations"
     )

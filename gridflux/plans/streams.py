@@ -20,6 +20,7 @@ from gridflux.streaming import jobs
 
 
 def sensor_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream sensor messages into the date-partitioned readings table; return what landed."""
     use_utc(spark)
     base = run_dir(spark, "sensor_message_ingest")
     jobs.run_sensor_ingest(spark, table_path(root, "grid_messages"), base + "/sensor_readings", base + "/rejects", base + "/checkpoints")
@@ -30,6 +31,7 @@ def sensor_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream power messages into the generation table; return what landed."""
     use_utc(spark)
     base = run_dir(spark, "generation_message_ingest")
     jobs.run_generation_ingest(spark, table_path(root, "grid_messages"), base + "/power_generation", base + "/rejects", base + "/checkpoints")
@@ -40,6 +42,7 @@ def generation_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream broker records keeping one copy of each repeated message."""
     use_utc(spark)
     base = run_dir(spark, "delivery_dedup")
     jobs.run_delivery_dedup(spark, table_path(root, "grid_messages"), base + "/deduped", base + "/checkpoint")
@@ -47,6 +50,7 @@ def delivery_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming hourly rollup with two hours of lateness, upserted per micro-batch."""
     use_utc(spark)
     base = run_dir(spark, "stream_hourly_rollup")
     table = base + "/hourly_aggregates"
@@ -57,6 +61,7 @@ def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sliding_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming one-hour windows sliding every 15 minutes per sensor."""
     use_utc(spark)
     base = run_dir(spark, "stream_sliding_rollup")
     table = base + "/sliding_aggregates"
@@ -67,6 +72,7 @@ def stream_sliding_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reading_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming alerts for flagged or out-of-range readings, published once per key."""
     use_utc(spark)
     base = run_dir(spark, "stream_reading_alerts")
     topic_dir = base + "/topic=" + "grid.alerts"
@@ -75,6 +81,7 @@ def stream_reading_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming alert episodes, each emitted once when it closes."""
     use_utc(spark)
     base = run_dir(spark, "stream_alert_episodes")
     control = base + "/control"
@@ -85,6 +92,7 @@ def stream_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sensor_status(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming current-status table: each sensor's newest reading."""
     use_utc(spark)
     base = run_dir(spark, "stream_sensor_status")
     table = base + "/sensor_status"
@@ -93,6 +101,7 @@ def stream_sensor_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_generation_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming hourly balance of generation against demand."""
     use_utc(spark)
     base = run_dir(spark, "stream_generation_balance")
     balance = jobs.run_generation_balance(spark, root, base, base + "/checkpoints")
