@@ -93,10 +93,12 @@ def reject_reason(topic: str) -> Column:
     else:
         missing = m_time.isNull() | F.col("m.station_id").isNull()
     bad_field = F.col(f"m.{CORRUPT}").isNotNull() | (m_time.isNotNull() & event_time().isNull())
+    # JSON readers stop after the first value; wrapped in brackets, any further content fails to parse.
+    trailing = F.try_parse_json(text).isNotNull() & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNull()
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.col("_keys").isNull(), F.lit("bad_json"))
+        .when(F.col("_keys").isNull() | trailing, F.lit("bad_json"))
         .when(bad_field, F.lit("bad_field"))
         .when(missing, F.lit("missing_field"))
     )

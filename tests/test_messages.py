@@ -219,3 +219,14 @@ def test_power_messages_round_trip(spark, odd):
     cols = ["time", "station_id", "generation_mw", "capacity_factor"]
     pick = lambda df: sorted((tuple(_norm(v) for v in r) for r in df.where(both).select(*cols).collect()), key=str)
     assert pick(back) == pick(gen)
+
+
+def test_two_objects_in_one_record_are_bad_json(spark):
+    # Made-up records: one clean message, two messages run together, and one with trailing text.
+    one = b'{"time": "2024-01-01T00:00:00Z", "sensor_id": "A", "reading_type": "voltage", "value": 1.5}'
+    rows = [(one, 0), (one + one, 1), (one + b" tail", 2), (one + b"  ", 3)]
+    df = spark.createDataFrame(
+        [(v, messages.SENSOR_TOPIC, 0, o) for v, o in rows], "value binary, topic string, partition int, offset long"
+    )
+    got = {r["offset"]: r["reason"] for r in messages.decode(df, messages.SENSOR_TOPIC).collect()}
+    assert got == {0: None, 1: "bad_json", 2: "bad_json", 3: None}
