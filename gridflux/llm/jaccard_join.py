@@ -29,7 +29,7 @@ from gridflux.operators.joins import bounded_broadcast
 GROUPS = 128
 #: Documents on which frequent shingles are estimated, and how often such a shingle occurs there.
 SAMPLE_ROWS, FREQUENT = 5_000, 4
-#: Posting lists up to this length give pairs; longer ones only say that their texts may meet.
+#: Posting lists up to this length give pairs; longer ones get trees of their own.
 SHORT_LIST = 64
 #: Texts on one side of a tile.
 TILE = 1_000
@@ -78,16 +78,23 @@ class CountTree:
         return self.order[at[enough]]
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared >= _least_overlap(len(a), len(b))
+
+
 def joined(
-    ids: list[int], sets: list[np.ndarray], split: int = 0
+    ids: list[int], points: np.ndarray, sets: list[np.ndarray] | None, split: int = 0
 ) -> list[tuple[int, int]]:
     """Links that connect all similar sets, without those between sets connected already.
 
-    With ``split``, only the first ``split`` sets are compared with the others.
+    Without ``sets``, points that may belong to similar sets are linked. With ``split``, only the
+    first ``split`` sets are compared with the others.
     """
-    points = np.array([_point(s) for s in sets]).reshape(-1, GROUPS)
+    if not len(ids):
+        return []
     tree = CountTree(points[: split or None])
-    root = list(range(len(sets)))
+    root = list(range(len(ids)))
 
     def find(at: int) -> int:
         while root[at] != at:
@@ -95,11 +102,10 @@ def joined(
         return at
 
     links = []
-    for at in range(split, len(sets)):
+    for at in range(split, len(ids)):
         for other in tree.partners(points[at]).tolist():
             if (split or other < at) and find(at) != find(other):
-                shared = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
-                if shared >= _least_overlap(len(sets[at]), len(sets[other])):
+                if sets is None or _similar(sets[at], sets[other]):
                     root[find(at)] = find(other)
                     links.append((ids[at], ids[other]))
     return links
@@ -118,7 +124,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         hashes = WordHashes()
         for batch in batches:
             for _, texts in byte_chunks(batch):
-                found = np.concatenate([shingle_set(hashes.of(text)) for text in texts])
+                found = np.concatenate(list(map(shingle_set, hashes.of(texts))))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
 
     counts = (
@@ -150,7 +156,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             for first, texts in byte_chunks(batch):
-                sets = [shingle_set(hashes.of(text)) for text in texts]
+                sets = list(map(shingle_set, hashes.of(texts)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(texts)),
@@ -173,8 +179,8 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Posting lists in key order -> edges (u, v, sure); sure ones need no further bound."""
-    key, members, hub = None, [], None
+    """Posting lists in key order -> pairs (u, v) of short ones, (member, key) of long ones."""
+    key, members = None, []
 
     def closed() -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(members, np.int64)
@@ -186,11 +192,11 @@ def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids = batch.column("set_id").to_numpy()
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         ends = np.r_[starts[1:], len(keys)]
-        u, v, sure = [], [], []
+        u, v, long = [], [], []
 
         def pairs():
             a, b = closed()
-            u.append(a), v.append(b), sure.append(np.zeros(len(a), bool))
+            u.append(a), v.append(b), long.append(np.zeros(len(a), bool))
 
         # a list of one text meets nobody, unless it may go on in the batch before or after
         listed = (ends - starts > 1) | (starts == 0) | (ends == len(keys))
@@ -198,22 +204,21 @@ def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if keys[start] != key:
                 if 1 < len(members) <= SHORT_LIST:
                     pairs()
-                key, members, hub = keys[start], [], ids[start]
+                key, members = keys[start], []
             run = ids[start:end]
             if len(members) <= SHORT_LIST:
                 members += run.tolist()
                 run = np.array(members, np.int64)
             if len(members) > SHORT_LIST:
-                # a long list: its texts may meet, which the tiles settle
-                u.append(run), v.append(np.full(len(run), hub)), sure.append(np.ones(len(run), bool))
+                u.append(run), v.append(np.full(len(run), key)), long.append(np.ones(len(run), bool))
         if u:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (u, v, sure)], ["u", "v", "sure"]
+                [pa.array(np.concatenate(x)) for x in (u, v, long)], ["u", "v", "long"]
             )
     if 1 < len(members) <= SHORT_LIST:
         a, b = closed()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(a), pa.array(b), pa.array(np.zeros(len(a), bool))], ["u", "v", "sure"]
+            [pa.array(a), pa.array(b), pa.array(np.zeros(len(a), bool))], ["u", "v", "long"]
         )
 
 
@@ -233,6 +238,26 @@ def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(at("u", "a"), "u").join(at("v", "b"), "v").mapInArrow(bound, "u long, v long")
 
 
+def _within_long_lists(members: DataFrame, points: DataFrame) -> DataFrame:
+    """Links (u, v) that connect the points of each long posting list that may be similar.
+
+    ``members`` has set_id and root, the list's key.
+    """
+
+    def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        _, left, right = key
+        tile = tile.sort_values(["run", "set_id"])
+        own = np.frombuffer(b"".join(tile["point"]), "<i4").reshape(-1, GROUPS)
+        split = int((tile["run"] == left).sum()) if left != right else 0
+        return pd.DataFrame(joined(tile["set_id"].tolist(), own, None, split), columns=["u", "v"])
+
+    sized = members.join(points.select("set_id", "n_shingles"), "set_id")
+    return (
+        _tiles(sized).join(points.select("set_id", "point"), "set_id")
+        .groupBy("root", "left", "right").applyInPandas(link, "u long, v long")
+    )
+
+
 def _tiles(clusters: DataFrame) -> DataFrame:
     """Every text of a cluster once for each tile it is compared in.
 
@@ -266,7 +291,7 @@ def _verified(docs: DataFrame, profiles: DataFrame, clusters: DataFrame) -> Data
         hashes = WordHashes()
         for batch in batches:
             for _, own in byte_chunks(batch):
-                sets = [shingle_set(hashes.of(text)) for text in own]
+                sets = list(map(shingle_set, hashes.of(own)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_set_ids(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["set_id", "shingles"],
@@ -278,8 +303,9 @@ def _verified(docs: DataFrame, profiles: DataFrame, clusters: DataFrame) -> Data
         _, left, right = key
         tile = tile.sort_values(["run", "set_id"])
         own = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
+        points = np.array([_point(s) for s in own]).reshape(-1, GROUPS)
         split = int((tile["run"] == left).sum()) if left != right else 0
-        return pd.DataFrame(joined(tile["set_id"].tolist(), own, split), columns=["u", "v"])
+        return pd.DataFrame(joined(tile["set_id"].tolist(), points, own, split), columns=["u", "v"])
 
     return (
         _tiles(clusters).join(sets, "set_id").groupBy("root", "left", "right")
@@ -299,12 +325,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     lists = distinct.select(F.explode("keys").alias("key"), "set_id")
     edges = staged(
         lists.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_lists_to_edges, "u long, v long, sure boolean").distinct(),
+        .mapInArrow(_lists_to_edges, "u long, v long, long boolean").distinct(),
         "possible-pairs",
     )
     points = profiles.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"])
-    possible = _within_bound(edges.where("not sure").select("u", "v"), points).union(
-        edges.where("sure").select("u", "v")
+    members = edges.where("long").select(F.col("u").alias("set_id"), F.col("v").alias("root"))
+    possible = _within_bound(edges.where("not long").select("u", "v"), points).union(
+        _within_long_lists(members, points)
     )
     near = components(possible)
     sizes = points.select("set_id", "n_shingles")

@@ -79,13 +79,15 @@ class Vocabulary:
         #: Count of each id.
         self.seen = np.concatenate([[0], self.counts])
 
-    def id_of(self, value: int) -> int:
-        at = int(np.searchsorted(self.hashes, np.uint64(value)))
-        return at + 1 if at < len(self.hashes) and int(self.hashes[at]) == value else 0
+    def ids_of(self, values: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(values), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == values, at + 1, 0)
 
     @cached_property
     def end(self) -> int:
-        return self.id_of(int(END))
+        return int(self.ids_of(np.array([END]))[0])
 
     @cached_property
     def ids(self) -> _WordIds:
@@ -101,17 +103,12 @@ class Vocabulary:
 class _WordIds(WordHashes):
     """Word -> id in a vocabulary, looked up once per distinct word."""
 
-    LIMIT = 600_000
-
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = found = self.vocabulary.id_of(xxh3_64_intdigest(word))
-        return found
+    def numbers(self, words: list[bytes]) -> list[int]:
+        return self.vocabulary.ids_of(np.array(super().numbers(words), np.uint64)).tolist()
 
 
 def fit_vocabulary(docs: DataFrame) -> Vocabulary:
@@ -123,9 +120,7 @@ def fit_vocabulary(docs: DataFrame) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            tokens = [
-                hashes.of(text) for _, texts in byte_chunks(batch) for text in texts
-            ]
+            tokens = [own for _, texts in byte_chunks(batch) for own in hashes.of(texts)]
             ends = np.full(len(tokens), END)
             words, counts = np.unique(np.concatenate([*tokens, ends]), return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -172,7 +167,7 @@ class PairParts:
 
 def _pairs(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of all texts in order, and the number of each text."""
-    tokens = [vocabulary.ids.of(text) for text in texts]
+    tokens = vocabulary.ids.of(texts)
     lengths = np.array([len(t) + 1 for t in tokens])
     ends = np.cumsum(lengths) - 1
     second = np.full(lengths.sum(), vocabulary.end, np.uint64)
@@ -302,7 +297,7 @@ def fit_katz(docs: DataFrame) -> KatzModel:
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Log10 probability of every row of ``docs`` (row, text): row, score.
 
-    ``row`` is a unique long. A null or empty text is its closing token alone.
+    ``row`` is a unique long that grows along each partition. A null or empty text is its closing token alone.
     """
     shared, layout = model.vocabulary, model.layout
 
@@ -313,11 +308,14 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
                 continue
             pairs, text = _pairs(shared.value, own)
             order, part = layout.sorted_by_part(pairs)
-            numbers = batch.column("row").to_numpy()[text[order]]
+            first = batch.column("row")[0].as_py()
+            numbers = batch.column("row").to_numpy()[text[order]] - first
             rows = [
-                (p, _packed(pairs[order[at]]), _packed(numbers[at])) for p, at in _blocks(part)
+                (p, first, _packed(pairs[order[at]]), _packed(numbers[at]))
+                for p, at in _blocks(part)
             ]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), ["part", "pairs", "rows"])
+            columns = list(map(pa.array, zip(*rows, strict=True)))
+            yield pa.RecordBatch.from_arrays(columns, ["part", "batch", "pairs", "rows"])
 
     light = KatzModel(shared, None, layout, model.discount, model.backoff)
 
@@ -330,14 +328,23 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         for data, numbers in zip(asked["pairs"], asked["rows"], strict=True):
             own = light.probabilities(pairs, counts, _unpacked(data, np.uint64))
             rows, at = np.unique(_unpacked(numbers, np.int64), return_inverse=True)
-            sums.append(pd.DataFrame({"row": rows, "score": np.bincount(at, np.log10(own))}))
-        return pd.concat(sums) if sums else pd.DataFrame({"row": [], "score": []})
-
-    asked = docs.select("row", "text").mapInArrow(ask, "part long, pairs binary, rows binary")
+            sums.append((_packed(rows), np.bincount(at, np.log10(own)).tobytes()))
+        answered = pd.DataFrame(sums, columns=["rows", "sums"])
+        return answered.assign(batch=asked["batch"].to_numpy())
+
+    def add(key: tuple, answers: pd.DataFrame) -> pd.DataFrame:
+        rows = np.concatenate([_unpacked(data, np.int64) for data in answers["rows"]])
+        sums = np.concatenate([np.frombuffer(data) for data in answers["sums"]])
+        own, at = np.unique(rows, return_inverse=True)
+        return pd.DataFrame({"row": key[0] + own, "score": np.bincount(at, sums)})
+
+    asked = docs.select("row", "text").mapInArrow(
+        ask, "part long, batch long, pairs binary, rows binary"
+    )
     return (
         asked.groupBy("part").cogroup(model.pairs.groupBy("part"))
-        .applyInPandas(answer, "row long, score double")
-        .groupBy("row").agg(F.sum("score").alias("score"))
+        .applyInPandas(answer, "rows binary, sums binary, batch long")
+        .groupBy("batch").applyInPandas(add, "row long, score double")
     )
 
 
@@ -351,9 +358,8 @@ def _unigram_figures(docs: DataFrame, vocabulary: object, smoothing: float = 0.1
         for batch in batches:
             figures = []
             for _, texts in byte_chunks(batch):
-                for text in texts:
-                    ids = known.ids.of(text).astype(np.int64)
-                    ids = np.append(ids, known.end)
+                for own in known.ids.of(texts):
+                    ids = np.append(own.astype(np.int64), known.end)
                     figures.append((len(ids), np.count_nonzero(ids), value[ids].sum()))
             tokens, seen, base = zip(*figures, strict=True) if figures else ((), (), ())
             yield pa.RecordBatch.from_arrays(

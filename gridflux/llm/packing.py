@@ -134,13 +134,18 @@ def _best_fit(rest: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...
         count = rest[length]
         while count:
             gap = min((g for g, held in open_by_gap.items() if g >= length and held), default=None)
-            times, lengths = open_by_gap[gap].pop() if gap is not None else (count, ())
-            used = min(times, count)
-            if times > used:
-                open_by_gap[gap].append((times - used, lengths))
-            room = (size if gap is None else gap) - length
-            open_by_gap[room].append((used, (*lengths, length)))
-            count -= used
+            if gap is None:
+                each = min(size // length, count)
+                used, lengths, room = count // each, (length,) * each, size - each * length
+                count -= used * each
+            else:
+                times, lengths = open_by_gap[gap].pop()
+                used = min(times, count)
+                if times > used:
+                    open_by_gap[gap].append((times - used, lengths))
+                lengths, room = (*lengths, length), gap - length
+                count -= used
+            open_by_gap[room].append((used, lengths))
     return [group for held in open_by_gap.values() for group in held]
 
 

@@ -11,21 +11,26 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 
 
-class WordHashes(dict):
-    """Word -> hash, computed once per distinct word; starts afresh when it grows large."""
-
-    LIMIT = 1_000_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = found = xxh3_64_intdigest(word)
-        return found
-
-    def of(self, text: bytes) -> np.ndarray:
-        """Hashes of a text's words in order, A-Z taken as a-z."""
-        words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+class WordHashes:
+    """Numbers of words, computed once per distinct word; starts afresh when it grows large."""
+
+    LIMIT = 800_000
+
+    def __init__(self):
+        self.known: dict[bytes, int] = {}
+
+    def numbers(self, words: list[bytes]) -> list[int]:
+        return list(map(xxh3_64_intdigest, words))
+
+    def of(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Numbers of each text's words in order, A-Z taken as a-z."""
+        split = [text.lower().split() for text in texts]
+        if len(self.known) > self.LIMIT:
+            self.known.clear()
+        fresh = list(set().union(*split).difference(self.known))
+        self.known.update(zip(fresh, self.numbers(fresh), strict=True))
+        number = self.known.__getitem__
+        return [np.fromiter(map(number, words), np.uint64, len(words)) for words in split]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

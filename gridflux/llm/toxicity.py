@@ -24,7 +24,7 @@ FIT_ROWS = 40_000
 #: Terms in the lexicon at most.
 MAX_TERMS = 5_000
 #: How much more common a term is in toxic than in other texts, and its least share of toxic texts.
-MIN_LIFT, MIN_SHARE = 20, 0.008
+MIN_LIFT, MIN_SHARE = 40, 0.01
 #: Shorter terms must match exactly.
 FUZZY_LENGTH = 5
 FUZZY_WEIGHT = 0.6
