@@ -143,7 +143,7 @@ def isolation_scores(
     rid = F.xxhash64(*[F.col(c) for c in id_cols], F.lit(seed))
     n = filled.count()
     keep = min(1.0, 4.0 * sample * trees / max(n, 1))
-    candidates = filled.where(F.pmod(rid, F.lit(1_000_000)) < F.lit(int(keep * 1_000_000)))
+    candidates = filled.where(F.pmod(rid, F.lit(2**53)) < F.lit(int(keep * 2**53)))
     per_tree = candidates.select(*feature_cols, *id_cols, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
     order = F.xxhash64(*[F.col(c) for c in id_cols], F.col("_tree"), F.lit(seed))
     chosen = per_tree.withColumn("_rank", F.row_number().over(Window.partitionBy("_tree").orderBy(order))).where(

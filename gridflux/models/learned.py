@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,7 @@ from gridflux.operators.joins import bounded_broadcast
 from gridflux.operators.sequence import asof_join
 from gridflux.session import materialize
 
-DEMAND_FEATURES = ["lag_h", "lag_day", "lag_week", "temp_h", "hour", "dow", "region_idx", "region_level"]
+DEMAND_FEATURES = ["lag_h", "lag_day", "lag_week", "temp_h", "hour", "dow", "region_level"]
 
 
 def demand_targets(demand: DataFrame) -> DataFrame:
@@ -53,12 +53,11 @@ def demand_features(targets: DataFrame, observations: DataFrame, horizon: timede
 
 
 def fit_demand_model(train: DataFrame, max_iter: int = 20, max_depth: int = 5, step: float = 0.3, seed: int = 42) -> PipelineModel:
-    indexer = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features", labelCol="actual", maxIter=max_iter, maxDepth=max_depth, stepSize=step, seed=seed
     )
-    return Pipeline(stages=[indexer, assembler, gbt]).fit(train)
+    return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
 def _fill_from_training(feats: DataFrame, levels: DataFrame) -> DataFrame:

@@ -166,9 +166,9 @@ def emissions_backfill(generation: DataFrame, factors: DataFrame) -> DataFrame:
     )
     dim = bounded_broadcast(factors.select("fuel_type", "tons_per_mwh"))
     rows = generation.join(prev, ["station_id", "time"], "left").join(dim, "fuel_type", "left")
-    estimate = (
-        F.greatest(F.col("generation_mw"), F.lit(0.0)) * hours_between("time", "_prev_time") * F.col("tons_per_mwh")
-    )
+    # greatest() skips NULL, but missing output has no estimate
+    output = F.when(F.col("generation_mw").isNotNull(), F.greatest(F.col("generation_mw"), F.lit(0.0)))
+    estimate = output * hours_between("time", "_prev_time") * F.col("tons_per_mwh")
     given = F.col("emissions_tons").isNotNull()
     return rows.select(
         "time",

@@ -92,6 +92,8 @@ def trailing_rows(
 ) -> DataFrame:
     """Add ``prev_count``, ``prev_mean`` and ``prev_sd`` over the ``n`` entries before each row.
 
+    Equal entries have exactly their value as mean and 0 as deviation, without rounding.
+
     Positions come from ``running_total``; entries are cut into blocks of
     ``block_size`` and the last ``n`` entries of each block are copied into the
     next, so one window task never holds more than ``block_size + n`` rows.
@@ -110,10 +112,14 @@ def trailing_rows(
     w = Window.partitionBy(*keys, "_block").orderBy("_pos").rowsBetween(-n, -1)
     return (
         both.withColumn("prev_count", F.count(value).over(w))
-        .withColumn("prev_mean", F.avg(value).over(w))
-        .withColumn("prev_sd", F.stddev_samp(value).over(w))
+        .withColumn("_same", F.min(value).over(w) == F.max(value).over(w))
+        .withColumn("prev_mean", F.when(F.col("_same"), F.min(value).over(w)).otherwise(F.avg(value).over(w)))
+        .withColumn(
+            "prev_sd",
+            F.when(F.col("_same") & (F.col("prev_count") > 1), F.lit(0.0)).otherwise(F.stddev_samp(value).over(w)),
+        )
         .where(~F.col("_ctx"))
-        .drop("_pos", "_block", "_ctx")
+        .drop("_pos", "_block", "_ctx", "_same")
     )
 
 

@@ -147,7 +147,7 @@ EMISSIONS_BACKFILL_SQL = """
 WITH t AS (SELECT DISTINCT station_id, time FROM power_generation),
 p AS (SELECT station_id, time, lag(time) OVER (PARTITION BY station_id ORDER BY time) AS pt FROM t),
 j AS (SELECT g.*, p.pt, f.tons_per_mwh,
-             greatest(g.generation_mw, 0) * ((epoch_us(g.time) - epoch_us(p.pt))::DOUBLE / 3600000000) * f.tons_per_mwh AS est
+             CASE WHEN g.generation_mw IS NOT NULL THEN greatest(g.generation_mw, 0) END * ((epoch_us(g.time) - epoch_us(p.pt))::DOUBLE / 3600000000) * f.tons_per_mwh AS est
       FROM power_generation g LEFT JOIN p USING (station_id, time) LEFT JOIN emission_factors f USING (fuel_type))
 SELECT time, station_id, generation_mw, capacity_factor, fuel_type,
        CASE WHEN emissions_tons IS NOT NULL THEN emissions_tons ELSE est END AS emissions_tons,

@@ -59,7 +59,7 @@ def retention_sweep(spark: SparkSession, root: str, as_of: datetime = RETENTION_
     kept = messages.retention_filter(_records(spark, root), as_of)
     path = run_dir(spark, "retention_sweep") + "/grid_messages"
     kept.write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    return spark.read.schema(kept.schema).parquet(path).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
 RETENTION_SWEEP_SQL = """

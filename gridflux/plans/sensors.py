@@ -202,7 +202,9 @@ def control_chart_flags(spark: SparkSession, root: str) -> DataFrame:
 
 CONTROL_CHART_FLAGS_SQL = f"""
 WITH w AS (
-  SELECT sensor_id, time, value, count(value) OVER p AS c, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
+  SELECT sensor_id, time, value, count(value) OVER p AS c,
+         CASE WHEN min(value) OVER p = max(value) OVER p THEN min(value) OVER p ELSE avg(value) OVER p END AS m,
+         CASE WHEN min(value) OVER p = max(value) OVER p THEN 0 ELSE stddev_samp(value) OVER p END AS s
   FROM sensor_readings WHERE {NUMERIC_SQL}
   WINDOW p AS (PARTITION BY sensor_id ORDER BY time, value ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
 SELECT sensor_id, time, value, CASE WHEN c >= 20 THEN m END AS mean_prev, CASE WHEN c >= 20 THEN s END AS sd_prev,

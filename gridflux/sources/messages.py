@@ -65,7 +65,12 @@ def parse_messages(records: DataFrame, schema: StructType) -> DataFrame:
     in ``m._corrupt_record`` instead of failing the job.
     """
     text = F.col("value").cast(StringType())
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    opts = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": "false",
+    }
     return (
         records.withColumn("_text", text)
         .withColumn("m", F.from_json(F.col("_text"), _with_corrupt(schema), opts))
@@ -93,12 +98,13 @@ def reject_reason(topic: str) -> Column:
     else:
         missing = m_time.isNull() | F.col("m.station_id").isNull()
     bad_field = F.col(f"m.{CORRUPT}").isNotNull() | (m_time.isNotNull() & event_time().isNull())
-    # JSON readers stop after the first value; wrapped in brackets, any further content fails to parse.
-    trailing = F.try_parse_json(text).isNotNull() & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNull()
+    # JSON readers stop after the first value; as a field of an object, only exactly one value parses.
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    single = F.try_parse_json(wrapped).isNotNull() & (F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end")))
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.col("_keys").isNull() | trailing, F.lit("bad_json"))
+        .when(F.col("_keys").isNull() | ~F.coalesce(single, F.lit(False)), F.lit("bad_json"))
         .when(bad_field, F.lit("bad_field"))
         .when(missing, F.lit("missing_field"))
     )

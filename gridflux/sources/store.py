@@ -57,7 +57,7 @@ def write_partitioned(
     order_time = F.col(time_col).desc() if newest_first else F.col(time_col).asc()
     keys = [F.col(PARTITION_COLUMN), *[F.col(c) for c in cluster_by]]
     (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(*keys, order_time)  # time splits the day of a dense key
         .sortWithinPartitions(*keys, order_time)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)

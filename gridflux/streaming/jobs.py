@@ -16,7 +16,7 @@ same folders resumes from the checkpoints.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,6 +230,7 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
         F.date_format("time", messages.ISO_MICROS_FORMAT).alias("time"),
         "reason",
         F.when(~F.isnan("value"), F.col("value")).alias("value"),
+        F.coalesce(F.isnan("value"), F.lit(False)).alias("is_nan"),  # JSON has no NaN
     )
     return alerts.select(
         F.lit(messages.ALERT_TOPIC).alias("topic"),
@@ -238,13 +239,14 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     )
 
 
-ALERT_MESSAGE = "sensor_id string, time string, reason string, value double"
+ALERT_MESSAGE = "sensor_id string, time string, reason string, value double, is_nan boolean"
 
 
 def decode_alerts(records: DataFrame) -> DataFrame:
     m = F.from_json(F.col("value").cast("string"), ALERT_MESSAGE)
     return records.select(m.alias("m")).select(
-        "m.sensor_id", messages.event_time("m.time").alias("time"), "m.reason", "m.value"
+        "m.sensor_id", messages.event_time("m.time").alias("time"), "m.reason",
+        F.when(F.col("m.is_nan"), F.lit(float("nan"))).otherwise(F.col("m.value")).alias("value"),
     )
 
 
@@ -263,9 +265,9 @@ def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantin
 
 def run_alert_episodes(
     spark: SparkSession, root: str, out: str, control_dir: str, quarantine: str, checkpoints: str,
-    gap: str = "5 minutes", min_count: int = 2, future_after: datetime = FUTURE_AFTER,
+    gap: timedelta = timedelta(minutes=5), min_count: int = 2, future_after: datetime = FUTURE_AFTER,
 ) -> list[StreamingQuery]:
-    """Merge each sensor's alerts into sessions separated by ``gap`` and emit each closed episode once.
+    """Merge each sensor's alerts less than ``gap`` apart and emit each closed episode once.
 
     ``control_dir`` is a stream of control rows; an end-of-stream marker there (see
     ``write_end_of_stream``) advances the watermark so every open episode closes.
@@ -277,11 +279,13 @@ def run_alert_episodes(
         # An empty control folder: the stream then closes episodes only as later alerts arrive.
         spark.createDataFrame([], SCHEMAS["sensor_readings"]).write.parquet(control_dir)
     control = stream_source(spark, control_dir, SCHEMAS["sensor_readings"])
+    # sessions that touch are joined, so alerts exactly one gap apart need a session one tick shorter
+    apart = f"{gap // timedelta(microseconds=1) - 1} microseconds"
     keys = qualifying_alerts(on_time, specs).select("sensor_id", "time").unionByName(control.select("sensor_id", "time"))
     episodes = (
         keys.withWatermark("time", LATENESS)
         .dropDuplicates(["sensor_id", "time"])
-        .groupBy("sensor_id", F.session_window("time", gap).alias("s"))
+        .groupBy("sensor_id", F.session_window("time", apart).alias("s"))
         .agg(F.count(F.lit(1)).alias("alert_count"), F.min("time").alias("episode_start"), F.max("time").alias("episode_end"))
         .where((F.col("alert_count") >= min_count) & (F.col("sensor_id") != END_OF_STREAM_SENSOR))
         .select("sensor_id", "episode_start", "episode_end", "alert_count")

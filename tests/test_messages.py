@@ -225,8 +225,13 @@ def test_two_objects_in_one_record_are_bad_json(spark):
     # Made-up records: one clean message, two messages run together, and one with trailing text.
     one = b'{"time": "2024-01-01T00:00:00Z", "sensor_id": "A", "reading_type": "voltage", "value": 1.5}'
     rows = [(one, 0), (one + one, 1), (one + b" tail", 2), (one + b"  ", 3)]
+    rows += [
+        (one + b"," + one, 4), (one + b"]", 5), (one.replace(b'"', b"'"), 6),
+        (one.replace(b"1.5", b'"NaN"'), 7), (one.replace(b"1.5", b'"Infinity"'), 8),
+    ]
     df = spark.createDataFrame(
         [(v, messages.SENSOR_TOPIC, 0, o) for v, o in rows], "value binary, topic string, partition int, offset long"
     )
     got = {r["offset"]: r["reason"] for r in messages.decode(df, messages.SENSOR_TOPIC).collect()}
-    assert got == {0: None, 1: "bad_json", 2: "bad_json", 3: None}
+    assert got == {0: None, 1: "bad_json", 2: "bad_json", 3: None,
+                   4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "bad_field", 8: "bad_field"}
