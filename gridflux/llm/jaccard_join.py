@@ -32,7 +32,7 @@ SAMPLE_ROWS, FREQUENT = 5_000, 4
 #: Posting lists up to this length give pairs; longer ones get trees of their own.
 SHORT_LIST = 64
 #: Texts on one side of a tile.
-TILE = 1_000
+TILE = 4_000
 LEAF, FANOUT = 16, 16
 
 
@@ -297,18 +297,19 @@ def _verified(docs: DataFrame, profiles: DataFrame, clusters: DataFrame) -> Data
                     ["set_id", "shingles"],
                 )
 
-    sets = texts.mapInArrow(shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    sets = texts.mapInArrow(shingle, "set_id long, shingles binary")
 
     def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         _, left, right = key
-        tile = tile.sort_values(["run", "set_id"])
+        tile = tile.drop_duplicates("set_id").sort_values(["run", "set_id"])
         own = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
         points = np.array([_point(s) for s in own]).reshape(-1, GROUPS)
         split = int((tile["run"] == left).sum()) if left != right else 0
         return pd.DataFrame(joined(tile["set_id"].tolist(), points, own, split), columns=["u", "v"])
 
+    tiles = bounded_broadcast(staged(_tiles(clusters), "tiles"))
     return (
-        _tiles(clusters).join(sets, "set_id").groupBy("root", "left", "right")
+        sets.join(tiles, "set_id").groupBy("root", "left", "right")
         .applyInPandas(link, "u long, v long")
     )
 
