@@ -104,10 +104,9 @@ def boosted_demand_forecast(
 OUTAGE_FEATURES = [
     "health", "health_7d", "health_min_7d", "health_slope_7d",  # risk may not rise with better health
     "oor_share", "flag_share", "hot_share", "health_drop",  # risk may not fall as these grow
-    "prior_outages", "days_since_outage",  # maintenance history, unconstrained
 ]
-# Sign of each coefficient allowed by domain knowledge: -1 non-positive, +1 non-negative, 0 free.
-OUTAGE_SIGNS = [-1, -1, -1, -1, 1, 1, 1, 1, 0, 0]
+# Sign of each coefficient allowed by domain knowledge: -1 non-positive, +1 non-negative.
+OUTAGE_SIGNS = [-1, -1, -1, -1, 1, 1, 1, 1]
 
 
 def outage_labels(health: DataFrame, outages: DataFrame, horizon_days: int = 7) -> DataFrame:
@@ -145,29 +144,6 @@ def outage_features(health: DataFrame) -> DataFrame:
     )
 
 
-def outage_history(health: DataFrame, outages: DataFrame, cap_days: int = 60) -> DataFrame:
-    """Per station-day: outages started before the day ends, and days since the latest (capped).
-    Each outage is expanded to the days after it, bounded by ``cap_days``."""
-    starts = outages.select("station_id", F.to_date("started_at").alias("_d")).distinct()
-    after = starts.select(
-        "station_id", "_d", F.explode(F.sequence(F.lit(0), F.lit(cap_days))).alias("_k")
-    ).withColumn("day", F.date_add("_d", F.col("_k")))
-    per_day = after.groupBy("station_id", "day").agg(F.min("_k").alias("days_since_outage"))
-    total = (
-        starts.groupBy("station_id", "_d").count()
-        .withColumn("_n", F.sum("count").over(Window.partitionBy("station_id").orderBy("_d")))
-    )
-    counted = health.join(total.select("station_id", "_d", "_n"), ["station_id"], "left").where(
-        F.col("_d").isNull() | (F.col("_d") <= F.col("day"))
-    ).groupBy("station_id", "day").agg(F.coalesce(F.max("_n"), F.lit(0)).cast("double").alias("prior_outages"))
-    return (
-        health.join(counted, ["station_id", "day"], "left")
-        .join(per_day, ["station_id", "day"], "left")
-        .withColumn("prior_outages", F.coalesce("prior_outages", F.lit(0.0)))
-        .withColumn("days_since_outage", F.coalesce(F.col("days_since_outage").cast("double"), F.lit(float(cap_days))))
-    )
-
-
 def outage_probability(
     health: DataFrame, outages: DataFrame, train_end: datetime, score_start: datetime, score_end: datetime,
     model_dir: str | None = None,
@@ -175,12 +151,12 @@ def outage_probability(
     """Logistic regression on health history; probability of an outage within 7 days per station-day."""
     from pyspark.ml.linalg import Matrices
 
-    data = materialize(outage_labels(outage_history(outage_features(health), outages), outages))
+    data = materialize(outage_labels(outage_features(health), outages))
     train = data.where(F.col("day") < F.lit(train_end.date()))
     assembler = VectorAssembler(inputCols=OUTAGE_FEATURES, outputCol="features", handleInvalid="keep")
-    inf = float("inf")
-    lower = Matrices.dense(1, len(OUTAGE_SIGNS), [0.0 if s > 0 else -inf for s in OUTAGE_SIGNS])
-    upper = Matrices.dense(1, len(OUTAGE_SIGNS), [0.0 if s < 0 else inf for s in OUTAGE_SIGNS])
+    free = 1e9  # finite: an infinite bound times the zero spread of a constant feature is not a number
+    lower = Matrices.dense(1, len(OUTAGE_SIGNS), [0.0 if s > 0 else -free for s in OUTAGE_SIGNS])
+    upper = Matrices.dense(1, len(OUTAGE_SIGNS), [0.0 if s < 0 else free for s in OUTAGE_SIGNS])
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=200, regParam=0.0,
         lowerBoundsOnCoefficients=lower, upperBoundsOnCoefficients=upper,

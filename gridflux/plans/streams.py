@@ -46,7 +46,7 @@ def delivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "delivery_dedup")
     jobs.run_delivery_dedup(spark, table_path(root, "grid_messages"), base + "/deduped", base + "/checkpoint")
-    return spark.read.parquet(base + "/deduped").select("topic", "value", "partition", "offset", "timestamp")
+    return spark.read.schema(jobs.DELIVERIES).parquet(base + "/deduped").select("topic", "value", "partition", "offset", "timestamp")
 
 
 def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -116,21 +116,44 @@ def run_generation_ingest(spark: SparkSession, records_path: str, table: str, re
     return _await([q1, q2])
 
 
-def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpoint: str, delay: str = "1 hour") -> list[StreamingQuery]:
+#: Distinct broker records as stored: partitioned by date, with the digest that copies are found by.
+DELIVERIES = "topic string, value binary, partition int, offset bigint, timestamp timestamp, digest string, event_date date"
+
+
+def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpoint: str, days_apart: int = 1) -> list[StreamingQuery]:
     """Keep one copy of each (topic, value): producer retries repeat the same bytes shortly after.
 
-    The state key is the topic and a SHA-256 digest of the bytes (a fixed 64 characters
-    instead of the whole message); state per copy lives until the broker-time
-    watermark passes it by ``delay``."""
-    src = stream_source(spark, records_path, SCHEMAS["grid_messages"])
-    deduped = (
-        src.where(F.col("value").isNotNull())
-        .withColumn("_digest", F.sha2(F.col("value"), 256))
-        .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["topic", "_digest"])
-        .select("topic", "value", "partition", "offset", "timestamp")
+    Each micro-batch is compared with the digests stored for its dates and ``days_apart`` days
+    around them, so a record that lands late is kept unless it is a copy, nothing is held in
+    stream state, and a replayed micro-batch finds its own rows and adds none."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        dates = batch.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+        fresh = batch.dropDuplicates(["topic", "digest"])
+        if store.path_exists(session, out):
+            near = F.col("event_date").between(
+                F.date_sub(F.lit(dates["first"]).cast("date"), days_apart),
+                F.date_add(F.lit(dates["last"]).cast("date"), days_apart),
+            )
+            known = session.read.schema(DELIVERIES).parquet(out).where(near | F.col("event_date").isNull())
+            same = fresh["topic"].eqNullSafe(known["topic"]) & (fresh["digest"] == known["digest"])
+            fresh = fresh.join(known, same, "left_anti")
+        fresh.write.mode("append").partitionBy("event_date").parquet(out)
+
+    records = (
+        stream_source(spark, records_path, SCHEMAS["grid_messages"])
+        .where(F.col("value").isNotNull())
+        .select(
+            "topic", "value", "partition", "offset", "timestamp",
+            F.sha2("value", 256).alias("digest"), F.to_date("timestamp").alias("event_date"),
+        )
+    )
+    query = (
+        records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
     )
-    return _await([_file_sink(deduped, out, checkpoint)])
+    return _await([query])
 
 
 # ----------------------------------------------------------------------------- rollups

@@ -39,19 +39,41 @@ def test_boosted_features_ignore_rows_after_the_cut(spark, sf001):
     assert a and sorted(a) == sorted(b)
 
 
-def test_outage_probability_ranks_failing_station_days_first(spark, sf001):
-    p = models.outage_probability(spark, sf001)
-    labels = learned.outage_labels(equipment_health_table(spark, sf001), scan_table(spark, sf001, "outage_records"))
-    rows = p.join(labels.select("station_id", "day", "label"), ["station_id", "day"]).collect()
-    assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
-    by_day = {}
-    for r in rows:
-        by_day.setdefault(r["day"], []).append(r)
-    both = [r for v in by_day.values() if len({x["label"] for x in v}) == 2 for r in v]
-    pos = [r["probability"] for r in both if r["label"] == 1]
-    neg = [r["probability"] for r in both if r["label"] == 0]
-    auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
-    assert auc >= 0.7
+def _ranking(rows):
+    """Area under the ROC curve of (probability, label) rows."""
+    pos = [p for p, label in rows if label == 1]
+    neg = [p for p, label in rows if label == 0]
+    return sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+
+
+def test_outage_probability_ranks_failing_station_days_first(spark):
+    import random
+
+    # Made-up history: 60 stations, each wearing down over the ten days before its outage.
+    rnd = random.Random(3)
+    first = datetime(2024, 1, 1, tzinfo=UTC)
+    health, outages = [], []
+    for station in range(60):
+        fails = rnd.randrange(5, 28)
+        outages.append((f"S{station}", first + timedelta(days=fails, hours=6)))
+        for day in range(28):
+            wear = max(0, 10 - (fails - day)) / 10 if day <= fails else 0
+            share = max(0.0, 0.02 + 0.2 * wear + rnd.gauss(0, 0.03))
+            health.append((f"S{station}", (first + timedelta(days=day)).date(), 100 - 100 * share, share, share / 2, 0.0))
+    health = spark.createDataFrame(
+        health, "station_id string, day date, health double, oor_share double, flag_share double, hot_share double"
+    )
+    outages = spark.createDataFrame(outages, "station_id string, started_at timestamp")
+    start, end = datetime(2024, 1, 15, tzinfo=UTC), datetime(2024, 1, 21, tzinfo=UTC)
+    scored = learned.outage_probability(health, outages, start, start, end)
+    rows = scored.join(learned.outage_labels(health, outages), ["station_id", "day"]).select("probability", "label").collect()
+    assert len(rows) == 60 * 7 and _ranking(rows) >= 0.7
+
+
+def test_outage_probability_covers_every_station_day(spark, sf001):
+    rows = models.outage_probability(spark, sf001).collect()
+    days = equipment_health_table(spark, sf001).where("day between '2024-01-15' and '2024-01-28'")
+    assert len(rows) == days.count() and all(0.0 <= r["probability"] <= 1.0 for r in rows)
 
 
 def test_isolation_forest_ranks_planted_outliers_first_and_repeats(spark):

@@ -46,6 +46,27 @@ def test_delivery_dedup_keeps_one_copy(spark, odd):
     assert set(keys) == {(t, bytes(v)) for t, v in want}
 
 
+def test_delivery_dedup_keeps_late_records(spark, tmp_path):
+    from gridflux.streaming import jobs
+
+    # Made-up records: the second file brings a retry of "a" and a new record that is hours late.
+    schema = SCHEMAS["grid_messages"]
+    source, out, checkpoint = (str(tmp_path / name) for name in ("records", "deduped", "checkpoint"))
+
+    def land(*records):
+        rows = []
+        for offset, value, at in records:
+            known = {"topic": "t", "value": value, "partition": 0, "offset": offset, "timestamp": at}
+            rows.append(tuple(known.get(name) for name in schema.fieldNames()))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_delivery_dedup(spark, source, out, checkpoint)
+
+    land((0, b"a", _t(12, 0)), (1, b"a", _t(12, 0, 5)), (2, b"b", _t(12, 1)))
+    land((3, b"a", _t(12, 0, 30)), (4, b"late", _t(3, 0)))
+    got = spark.read.schema(jobs.DELIVERIES).parquet(out).collect()
+    assert sorted(bytes(r["value"]) for r in got) == [b"a", b"b", b"late"]
+
+
 def _t(h, m, s=0):
     return datetime(2024, 1, 5, h, m, s, tzinfo=UTC)
 
