@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,13 +26,14 @@ from gridflux.llm.corpus import byte_chunks, staged, table
 from gridflux.llm.shingles import WordHashes, shingle_set
 from gridflux.operators.joins import bounded_broadcast
 
-GROUPS = 128
+#: Groups of a point at least and at most. Long texts get more, since crowded groups all look alike.
+GROUPS, MOST_GROUPS = 128, 4096
 #: Documents on which frequent shingles are estimated, and how often such a shingle occurs there.
 SAMPLE_ROWS, FREQUENT = 5_000, 4
 #: Posting lists up to this length give pairs; longer ones get trees of their own.
 SHORT_LIST = 64
-#: Texts on one side of a tile.
-TILE = 4_000
+#: Numbers held for one side of a tile: a text's shingles, and its point with its share of the tree.
+TILE, POINT_COST = 4_000_000, 2 * GROUPS
 LEAF, FANOUT = 16, 16
 
 
@@ -42,7 +43,18 @@ def _least_overlap(a, b):
 
 
 def _point(shingles: np.ndarray) -> np.ndarray:
-    return np.minimum(np.bincount(shingles % np.uint64(GROUPS), minlength=GROUPS), 2**31 - 1)
+    """Shingles per group: about eight in each group, in a power of two of groups."""
+    groups = min(max(GROUPS, 1 << (len(shingles) // 8).bit_length()), MOST_GROUPS)
+    return np.bincount(shingles % np.uint64(groups), minlength=groups).astype("<i4")
+
+
+def _folded(points: list[np.ndarray]) -> np.ndarray:
+    """Points as rows with the groups of the coarsest one."""
+    groups = min(map(len, points), default=GROUPS)
+    rows = np.empty((len(points), groups), np.int32)
+    for at, point in enumerate(points):
+        rows[at] = point.reshape(-1, groups).sum(axis=0)
+    return rows
 
 
 class CountTree:
@@ -162,7 +174,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                         batch.column("doc_id").slice(first, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(_set_ids(sets)),
-                        pa.array([_point(s).astype("<i4").tobytes() for s in sets], pa.binary()),
+                        pa.array([_point(s).tobytes() for s in sets], pa.binary()),
                         pa.array([rarest(s).view(np.int64) if len(s) else [] for s in sets],
                                  pa.list_(pa.int64())),
                     ],
@@ -227,11 +239,17 @@ def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(side).to_pylist()), "<i4").reshape(-1, GROUPS)
-                for side in ("a", "b")
-            )
-            enough = np.minimum(a, b).sum(axis=1) >= _least_overlap(a.sum(axis=1), b.sum(axis=1))
+            sides = [np.array(batch.column(side).to_pylist(), object) for side in ("a", "b")]
+            widths = np.array([[len(point) // 4 for point in side] for side in sides])
+            enough = np.zeros(len(batch), bool)
+            for pair in np.unique(widths, axis=1).T:
+                rows = np.flatnonzero((widths.T == pair).all(axis=1))
+                a, b = (
+                    np.frombuffer(b"".join(side[rows]), "<i4").reshape(len(rows), -1, pair.min()).sum(axis=1)
+                    for side in sides
+                )
+                shared = np.minimum(a, b).sum(axis=1)
+                enough[rows] = shared >= _least_overlap(a.sum(axis=1), b.sum(axis=1))
             yield batch.select(["u", "v"]).filter(pa.array(enough))
 
     at = lambda id_, point: points.select(F.col("set_id").alias(id_), F.col("point").alias(point))
@@ -247,7 +265,7 @@ def _within_long_lists(members: DataFrame, points: DataFrame) -> DataFrame:
     def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         _, left, right = key
         tile = tile.sort_values(["run", "set_id"])
-        own = np.frombuffer(b"".join(tile["point"]), "<i4").reshape(-1, GROUPS)
+        own = _folded([np.frombuffer(point, "<i4") for point in tile["point"]])
         split = int((tile["run"] == left).sum()) if left != right else 0
         return pd.DataFrame(joined(tile["set_id"].tolist(), own, None, split), columns=["u", "v"])
 
@@ -261,10 +279,20 @@ def _within_long_lists(members: DataFrame, points: DataFrame) -> DataFrame:
 def _tiles(clusters: DataFrame) -> DataFrame:
     """Every text of a cluster once for each tile it is compared in.
 
-    A cluster's texts are numbered by size and cut into runs of ``TILE``; a tile is a pair of runs.
+    A cluster's texts are cut into runs by size class, and large classes further by hash, so that a run
+    holds about ``TILE`` numbers; a tile is a pair of runs whose sizes allow links.
     """
-    by_size = Window.partitionBy("root").orderBy("n_shingles", "set_id")
-    runs = clusters.withColumn("run", F.floor((F.row_number().over(by_size) - 1) / TILE))
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(4 / 3)))
+    classed = clusters.withColumn("class", size_class)
+    large = (
+        classed.groupBy("root", "class").agg(F.sum(F.col("n_shingles") + POINT_COST).alias("held"))
+        .where(F.col("held") > TILE)
+        .select("root", "class", F.ceil(F.col("held") / TILE).alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
+    runs = classed.join(bounded_broadcast(large), ["root", "class"], "left").select(
+        "set_id", "n_shingles", "root", (F.col("class") * 2**40 + part).alias("run")
+    )
     spans = runs.groupBy("root", "run").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
     )
@@ -299,18 +327,22 @@ def _verified(docs: DataFrame, profiles: DataFrame, clusters: DataFrame) -> Data
 
     sets = texts.mapInArrow(shingle, "set_id long, shingles binary")
 
-    def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        _, left, right = key
-        tile = tile.drop_duplicates("set_id").sort_values(["run", "set_id"])
-        own = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
-        points = np.array([_point(s) for s in own]).reshape(-1, GROUPS)
-        split = int((tile["run"] == left).sum()) if left != right else 0
-        return pd.DataFrame(joined(tile["set_id"].tolist(), points, own, split), columns=["u", "v"])
+    def link(key: tuple, tile: pa.Table) -> pa.Table:
+        _, left, right = (part.as_py() for part in key)
+        ids, runs = tile["set_id"].to_numpy(), tile["run"].to_numpy()
+        order = np.lexsort((ids, runs))
+        order = order[np.r_[True, np.diff(ids[order]) != 0]]
+        shingles = tile["shingles"]
+        own = [np.frombuffer(shingles[at].as_buffer(), np.uint64) for at in order.tolist()]
+        points = _folded(list(map(_point, own)))
+        split = int((runs[order] == left).sum()) if left != right else 0
+        links = np.array(joined(ids[order].tolist(), points, own, split), np.int64).reshape(-1, 2)
+        return pa.table({"u": links[:, 0], "v": links[:, 1]})
 
     tiles = bounded_broadcast(staged(_tiles(clusters), "tiles"))
     return (
         sets.join(tiles, "set_id").groupBy("root", "left", "right")
-        .applyInPandas(link, "u long, v long")
+        .applyInArrow(link, "u long, v long")
     )
 
 

@@ -102,11 +102,20 @@ def test_components_equal_all_pairs(docs, texts):
     assert jaccard_join.one_of_each(docs).columns == docs.columns
 
 
+def test_components_do_not_depend_on_tile_size(spark, monkeypatch):
+    # a chain in which each text lacks the first two words of the one before it, and a copy of the first
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(words[2 * i :])) for i in range(30)] + [(90, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "TILE", 600)
+    assert {r.component_id for r in jaccard_join.similar_documents(docs).collect()} == {0}
+
+
 def test_tree_finds_every_similar_set():
     rng = np.random.default_rng(4)
     pool = np.sort(rng.integers(0, 2**63, 400).astype(np.uint64))
     sets = [np.sort(rng.choice(pool, n, replace=False)) for n in rng.integers(250, 390, 120)]
-    points = np.array([jaccard_join._point(s) for s in sets])
+    points = jaccard_join._folded([jaccard_join._point(s) for s in sets])
     tree = jaccard_join.CountTree(points)
     for a, one in enumerate(sets):
         similar = {b for b, other in enumerate(sets) if jaccard_join._similar(one, other)}
