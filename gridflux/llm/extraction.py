@@ -3,9 +3,11 @@
 Every tag gets a role: its name with class, id and role attributes, a closing tag that of the tag it
 closes. Roles that occur equally often on every page of the host form an equivalence class. A class is
 valid if it holds an opening role together with its closing role; classes nest into the regions of the
-host's template, while stray and unclosed markup ends up in no valid class and is ignored. What the
-template leaves open are slots of text. Those in the article region are kept, without regions that are
-menus, adverts, comments and the like.
+host's template, while stray and unclosed markup ends up in no valid class and is ignored. Text belongs
+to the template too: a block that comes back in the same kind of region on most pages of the host is a
+menu, a notice or a label, whatever its markup is called. What the template leaves open are the slots
+whose text varies, and these are kept. Names of tags and classes help where pages are few or where menus
+and adverts change from page to page, and tell the article region from the rest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from gridflux.llm.corpus import table
 
 #: Pages of a host that share one deduced template; larger hosts are split at random.
 PAGES_PER_TEMPLATE = 400
+#: Text is part of the template if it is on this many different pages and on more than half of them.
+#: Copied articles and common quotations stay below that.
+TEMPLATE_PAGES = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>"
@@ -32,6 +37,7 @@ _TOKEN = re.compile(
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)([^<>]*?)(/?)>?$", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NUMBER = re.compile(r"\d+")
 _VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr",
 }
@@ -70,7 +76,8 @@ def _tokens(html: str) -> list[tuple[str, str, str]]:
             found.append(("close", role, name))
             continue
         values = (a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(tag[3]))
-        role = " ".join([name, *values]).lower().strip()
+        # numbers in names count pages and posts, not kinds of regions
+        role = _NUMBER.sub("0", " ".join([name, *values]).lower().strip())
         if name in _VOID or tag[4]:
             found.append(("single", role, name))
         else:
@@ -102,8 +109,8 @@ def _is_aside(role: str) -> bool:
     return name in _ASIDE_TAGS or bool(words and _ASIDE_WORDS.search(words))
 
 
-def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[tuple[bool, str]]:
-    """Blocks of text outside aside regions, each with whether it lies in the article region."""
+def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[tuple[bool, str, str]]:
+    """Blocks of text outside aside regions: whether in the article region, role of the region, text."""
     regions: list[str] = []
     asides = mains = 0
     block: list[str] = []
@@ -117,7 +124,7 @@ def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[t
             continue
         if text not in _INLINE:
             if kept and (joined := " ".join(unescape("".join(block)).split())):
-                yield main, joined
+                yield main, next((r for r in reversed(regions) if r.partition(" ")[0] not in _INLINE), ""), joined
             block, kept = [], False
         elif text in ("br", "wbr"):
             block.append(" " if text == "br" else "")
@@ -135,13 +142,37 @@ def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[t
                     break
 
 
+def _varying(pages: list[list[tuple[bool, str, str]]]) -> Iterator[list[tuple[bool, str]]]:
+    """The slots of each page without the text that the template repeats; equal pages count as one."""
+    different = {tuple((role, text) for _, role, text in slots) for slots in pages if slots}
+    least = max(TEMPLATE_PAGES, len(different) // 2 + 1)
+    by_role: Counter = Counter()
+    by_tag: Counter = Counter()
+    for page in different:
+        blocks = set(page)
+        by_role.update(blocks)
+        by_tag.update({(role.partition(" ")[0], text) for role, text in blocks})
+    for slots in pages:
+        fixed = set()
+        # the entry of a menu that leads to its own page may be marked: of the blocks with that text, the
+        # one in the most common kind of region then stands for the usual one
+        marked: dict[tuple[str, str], tuple[str, str]] = {}
+        for block in {(role, text) for _, role, text in slots}:
+            tag = (block[0].partition(" ")[0], block[1])
+            if by_role[block] >= least:
+                fixed.add(block)
+            if by_tag[tag] >= least:
+                marked[tag] = max(marked.get(tag, block), block, key=lambda b: (by_role[b], b))
+        fixed.update(marked.values())
+        yield [(main, text) for main, role, text in slots if (role, text) not in fixed]
+
+
 def main_texts(pages: list[str | None]) -> list[str]:
     """Main text of each of some pages of one host, blocks joined by an empty line."""
     tokens = [_tokens(html or "") for html in pages]
     template = _template(tokens)
     texts = []
-    for own in tokens:
-        slots = list(_slots(own, template))
+    for slots in _varying([list(_slots(own, template)) for own in tokens]):
         inside = [text for main, text in slots if main]
         texts.append("\n\n".join(inside or [text for _, text in slots]))
     return texts
@@ -150,7 +181,8 @@ def main_texts(pages: list[str | None]) -> list[str]:
 def extract_texts(pages: DataFrame, per_template: int = PAGES_PER_TEMPLATE) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
-    A null or empty page has an empty text, and so has one without text outside menus and the like.
+    A null or empty page has an empty text, and so has one without text of its own outside menus and
+    the like.
     Pages without an article region give all text outside such regions. Pages with a null or odd url
     form a host of their own; repeated rows stay; other columns are ignored.
     """

@@ -174,6 +174,29 @@ def test_page_text_without_template():
     assert extraction.main_texts([page, page, None, ""]) == ["A & B\n\nOne two\n\nThree"] * 2 + ["", ""]
 
 
+def test_page_text_leaves_out_what_the_host_repeats():
+    menu = ["News", "Sport", "About us"]
+
+    def page(number, article):
+        entries = "".join(
+            f"<div class='{'k2' if i == number % 3 else 'k1'}'>{entry}</div>" for i, entry in enumerate(menu)
+        )
+        return (
+            f"<html><body class='p-{number}'><div class='c3'>{entries}</div><div class='c7'>{article}</div>"
+            "<div class='c9'>We store data on your device.</div></body></html>"
+        )
+
+    articles = [f"<p>{prose(i, 30)}</p><p>{prose(i + 50, 9)}</p>" for i in range(6)]
+    expected = [f"{prose(i, 30)}\n\n{prose(i + 50, 9)}" for i in range(6)]
+    articles[3] = f"<div class='t'>News</div>{articles[3]}"  # a heading that equals the marked menu entry
+    expected[3] = f"News\n\n{expected[3]}"
+    pages = [page(i, article) for i, article in enumerate(articles)]
+    assert extraction.main_texts(pages) == expected
+    # an article that some pages copy is no template
+    copies = [page(i, articles[0]) for i in (1, 2)]
+    assert extraction.main_texts(pages + copies) == expected + expected[:1] * 2
+
+
 def test_lexicon_automaton_allows_one_edit():
     automaton = toxicity.LexiconAutomaton(["idiot", "scum"])
     weights = {w: automaton.weight(w) for w in ("idiot", "idot", "idiiot", "ibiot", "idxxt", "scam", "scum", "")}
