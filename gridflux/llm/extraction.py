@@ -15,7 +15,9 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,23 @@ _ASIDE_WORDS = re.compile(
     r"comments?|replies|respond|discussion|share|social|related|recommend\w*|form|search|login)"
     r"(?:[^a-z]|$)"
 )
-_MAIN = re.compile(r"^(?:article|main)\b|(?:^|[^a-z])(?:article|main)(?:-?(?:body|content|text))?(?:[^a-z]|$)")
+#: Words that say what a page has or lacks, not what a region is: has-sidebar, no-ads, comments-open.
+_STATE = re.compile(r"(?<![^\s#])(?:(?:has|no|with|without|hide|show)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))")
+_TALK = re.compile(r"(?:^|[^a-z])(?:comments?|replies|respond)(?:[^a-z]|$)")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_MAIN = re.compile(
+    r"^(?:article|main)(?:\s|$)|[\s#](?:[\w-]+[-_])?(?:article|main)"
+    r"(?:[-_]*(?:body|content|text|wrapper|container|column|area|inner|0))*(?:\s|$)"
+)
+
+
+class _Region(NamedTuple):
+    """A region of a page: its opening tag, where it ends, its role and the length of its text."""
+
+    start: int
+    end: int
+    role: str
+    size: int
 
 
 def _tokens(html: str) -> list[tuple[str, str, str]]:
@@ -75,7 +93,10 @@ def _tokens(html: str) -> list[tuple[str, str, str]]:
             role = name if at is None else opened.pop(at)[1]
             found.append(("close", role, name))
             continue
-        values = (a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(tag[3]))
+        values = (
+            ("#" if a[1].lower() == "id" else "") + (a[2] or a[3] or a[4] or "").strip()
+            for a in _ATTRIBUTE.finditer(tag[3])
+        )
         # numbers in names count pages and posts, not kinds of regions
         role = _NUMBER.sub("0", " ".join([name, *values]).lower().strip())
         if name in _VOID or tag[4]:
@@ -86,8 +107,9 @@ def _tokens(html: str) -> list[tuple[str, str, str]]:
     return found
 
 
-def _template(pages: list[list[tuple[str, str, str]]]) -> set[str]:
-    """Roles whose opening and closing tags have equal occurrence vectors over the pages."""
+def _template(pages: list[list[tuple[str, str, str]]]) -> tuple[set[str], set[str]]:
+    """Roles whose opening and closing tags have equal occurrence vectors over the pages, and the roles
+    that are too rare to be a part of the template."""
     vectors: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
     for number, tokens in enumerate(pages):
         counts = Counter((kind, role) for kind, role, _ in tokens if kind in ("open", "close"))
@@ -96,27 +118,101 @@ def _template(pages: list[list[tuple[str, str, str]]]) -> set[str]:
     classes: dict[frozenset, set[tuple[str, str]]] = defaultdict(set)
     for token, vector in vectors.items():
         classes[frozenset(vector.items())].add(token)
-    return {
+    paired = {
         role
         for members in classes.values()
         for kind, role in members
         if kind == "open" and ("close", role) in members
     }
+    few = sum(map(bool, pages)) < TEMPLATE_PAGES
+    return paired, set() if few else {role for (_, role), vector in vectors.items() if len(vector) == 1}
+
 
+@lru_cache(1 << 16)
+def _is_main(role: str) -> bool:
+    name = role.partition(" ")[0]
+    return name not in _HEADINGS and name not in _INLINE and bool(_MAIN.search(role))
 
-def _is_aside(role: str) -> bool:
+
+@lru_cache(1 << 16)
+def _named_aside(role: str) -> bool:
+    """Whether class, id or role name a menu, an advert or the like."""
     name, _, words = role.partition(" ")
-    return name in _ASIDE_TAGS or bool(words and _ASIDE_WORDS.search(words))
+    if not words or name in _HEADINGS or name in ("html", "body"):
+        return False
+    words = _STATE.sub("", words)
+    if (name == "section" or "section" in words.split()) and not _TALK.search(words):
+        words = re.sub(r"#\S*", "", words)  # the id of a section repeats its heading
+    return bool(_ASIDE_WORDS.search(words))
+
+
+@lru_cache(1 << 16)
+def _is_talk(role: str) -> bool:
+    return _named_aside(role) and bool(_TALK.search(_STATE.sub("", role)))
+
+
+def _regions(tokens: list[tuple[str, str, str]], template: set[str]) -> tuple[list[_Region], int]:
+    """Regions of a page and the length of its text, both without that of menus, comments and the like."""
+    found: list[_Region] = []
+    opened: list[tuple[int, str, int, bool]] = []
+    size = hidden = 0
+    for at, (kind, role, text) in enumerate(tokens):
+        if kind == "text":
+            size += 0 if hidden else len(text.strip())
+        elif kind == "open":
+            tagged = text in _ASIDE_TAGS
+            # aside regions that are left open on this page still count as regions
+            if role in template or tagged or _named_aside(role) or _is_main(role):
+                hides = tagged and text != "form" or _is_talk(role)
+                opened.append((at, role, size, hides))
+                hidden += hides
+        elif kind == "close" and any(role == other for _, other, _, _ in opened):
+            while True:
+                start, left, before, hides = opened.pop()
+                hidden -= hides
+                found.append(_Region(start, at, left, size - before))
+                if left == role:
+                    break
+    found += (_Region(start, len(tokens), role, size - before) for start, role, before, _ in opened)
+    return found, size
+
+
+def _asides(regions: list[_Region], size: int, rare: set[str]) -> set[int]:
+    """Opening tags of the regions that are no main text. A region that holds the article never is one."""
+    article = max((r for r in regions if _is_main(r.role)), key=lambda r: r.size, default=None)
+    if article and 2 * article.size < size:
+        article = None  # a teaser
+    asides = set()
+    for region in regions:
+        name = region.role.partition(" ")[0]
+        if name == "head":
+            asides.add(region.start)
+        elif article and region.start <= article.start and region.end >= article.end:
+            continue
+        elif name in _ASIDE_TAGS and name != "form":
+            # the header of an article has its title
+            if not (name == "header" and article and article.start < region.start < article.end):
+                asides.add(region.start)
+        elif name == "form" or _named_aside(region.role) and region.role not in rare:
+            # what has nearly all of the text holds the article, whatever its name
+            if 4 * region.size <= 3 * (article.size if article else size) or not region.size:
+                asides.add(region.start)
+    return asides
 
 
-def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[tuple[bool, str, str]]:
+def _slots(
+    tokens: list[tuple[str, str, str]], template: set[str], rare: set[str]
+) -> Iterator[tuple[bool, str, str]]:
     """Blocks of text outside aside regions: whether in the article region, role of the region, text."""
-    regions: list[str] = []
+    regions, size = _regions(tokens, template)
+    aside = _asides(regions, size, rare)
+    starts = {region.start: region for region in regions}
+    opened: list[_Region] = []
     asides = mains = 0
     block: list[str] = []
     kept = main = False
 
-    for kind, role, text in [*tokens, ("single", "hr", "hr")]:
+    for at, (kind, _, text) in enumerate([*tokens, ("single", "hr", "hr")]):
         if kind == "text":
             if not asides:
                 block.append(text)
@@ -124,22 +220,19 @@ def _slots(tokens: list[tuple[str, str, str]], template: set[str]) -> Iterator[t
             continue
         if text not in _INLINE:
             if kept and (joined := " ".join(unescape("".join(block)).split())):
-                yield main, next((r for r in reversed(regions) if r.partition(" ")[0] not in _INLINE), ""), joined
+                roles = (region.role for region in reversed(opened))
+                yield main, next((r for r in roles if r.partition(" ")[0] not in _INLINE), ""), joined
             block, kept = [], False
         elif text in ("br", "wbr"):
             block.append(" " if text == "br" else "")
-        # aside regions that are left open on this page still count as regions
-        if kind == "open" and (role in template or _is_aside(role) or _MAIN.search(role)):
-            regions.append(role)
-            asides += _is_aside(role)
-            mains += bool(_MAIN.search(role))
-        elif kind == "close" and role in regions:
-            while True:
-                left = regions.pop()
-                asides -= _is_aside(left)
-                mains -= bool(_MAIN.search(left))
-                if left == role:
-                    break
+        while opened and opened[-1].end <= at:
+            left = opened.pop()
+            asides -= left.start in aside
+            mains -= _is_main(left.role)
+        if at in starts:
+            opened.append(starts[at])
+            asides += at in aside
+            mains += _is_main(starts[at].role)
 
 
 def _varying(pages: list[list[tuple[bool, str, str]]]) -> Iterator[list[tuple[bool, str]]]:
@@ -170,9 +263,9 @@ def _varying(pages: list[list[tuple[bool, str, str]]]) -> Iterator[list[tuple[bo
 def main_texts(pages: list[str | None]) -> list[str]:
     """Main text of each of some pages of one host, blocks joined by an empty line."""
     tokens = [_tokens(html or "") for html in pages]
-    template = _template(tokens)
+    template, rare = _template(tokens)
     texts = []
-    for slots in _varying([list(_slots(own, template)) for own in tokens]):
+    for slots in _varying([list(_slots(own, template, rare)) for own in tokens]):
         inside = [text for main, text in slots if main]
         texts.append("\n\n".join(inside or [text for _, text in slots]))
     return texts

@@ -197,6 +197,35 @@ def test_page_text_leaves_out_what_the_host_repeats():
     assert extraction.main_texts(pages + copies) == expected + expected[:1] * 2
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><p>{}</p></body>",
+        "<body class='sidebar'><p>{}</p></body>",
+        "<div class='content no-sidebar'><p>{}</p></div>",
+        "<div class='wrap sidebar-left'><article><p>{}</p></article><div class='sidebar'>Aside</div></div>",
+        "<form id='page'><div class='menu'>Home</div><main><p>{}</p></main></form>",
+        "<div class='ad'>Left open<article><p>{}</p></article>",
+        "<article><section id='discussion'><p>{}</p></section><div class='comments'>Nice</div></article>",
+        "<article><h2 id='related-work'>{}</h2><div id='comments'>Nice</div></article>",
+        "<article><header><h1>{}</h1></header></article><aside><article>Teaser</article></aside>",
+        "<h2 id='main-results'>{}</h2>",
+        "<p>{}</p><aside><article>Teaser</article></aside><nav class='main-menu'>Home</nav>",
+    ],
+)
+def test_names_never_hide_the_article(page):
+    text = prose(1, 30)
+    assert extraction.main_texts([page.format(text)]) == [text]
+
+
+def test_rare_names_are_no_part_of_the_template():
+    pages = [f"<p>{prose(i, 20)}</p><div class='share'>{prose(i + 9, 3)}</div>" for i in range(4)]
+    pages[0] += "<div class='share-price'>Up by a tenth</div>"
+    expected = [prose(i, 20) for i in range(4)]
+    expected[0] += "\n\nUp by a tenth"
+    assert extraction.main_texts(pages) == expected
+
+
 def test_lexicon_automaton_allows_one_edit():
     automaton = toxicity.LexiconAutomaton(["idiot", "scum"])
     weights = {w: automaton.weight(w) for w in ("idiot", "idot", "idiiot", "ibiot", "idxxt", "scam", "scum", "")}
