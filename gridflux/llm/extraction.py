@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflux.llm.corpus import table
+from gridflux.operators.joins import bounded_broadcast
 
 #: Pages of a host that share one deduced template; larger hosts are split at random.
 PAGES_PER_TEMPLATE = 400
@@ -292,7 +293,8 @@ def extract_texts(pages: DataFrame, per_template: int = PAGES_PER_TEMPLATE) -> D
         return group[["page_id", "url"]].assign(text=texts, n_chars=list(map(len, texts)))
 
     return (
-        hosted.join(large, "host", "left")
+        # broadcast, so that pages move only once, by host and part: no task gets all pages of a large host
+        hosted.join(bounded_broadcast(large), "host", "left")
         .select("page_id", "url", "html", "host", part.alias("part"))
         .groupBy("host", "part")
         .applyInPandas(extract, "page_id long, url string, text string, n_chars long")

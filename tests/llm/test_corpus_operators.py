@@ -226,6 +226,15 @@ def test_rare_names_are_no_part_of_the_template():
     assert extraction.main_texts(pages) == expected
 
 
+def test_pages_of_a_large_host_are_dealt_by_part(spark):
+    rows = [(i, f"https://a.example/{i}", f"<p>{prose(i, 9)}</p>") for i in range(20)] + [(20, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extraction.extract_texts(pages, per_template=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.page_id: r.text for r in found.collect()} == {i: prose(i, 9) for i in range(20)} | {20: ""}
+
+
 def test_lexicon_automaton_allows_one_edit():
     automaton = toxicity.LexiconAutomaton(["idiot", "scum"])
     weights = {w: automaton.weight(w) for w in ("idiot", "idot", "idiiot", "ibiot", "idxxt", "scam", "scum", "")}
