@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
 A seed is a fixed mask over a window of words. Only the kept positions are hashed, so a window still
-matches when a word at an ignored position was changed; every position is ignored by one mask. Equal
+matches when words at ignored positions were changed. The masks together find every passage of
+``MIN_OVERLAP`` with up to three changed words, wherever they are, and most passages with more. Equal
 hashes of a test item and a document put the two texts side by side, and the words around the hit
 are compared one by one, changed words counting against equal ones. Everything is a column
 expression or a join, so it all runs inside the JVM.
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 
 from gridflux.llm.corpus import staged, table, text_of
 
-#: 1: hashed, 0: ignored. Any one changed word in twelve leaves one mask intact.
-MASKS = ("101101101101", "110110110110", "011011011011")
+#: 1: hashed, 0: ignored. One changed word in 12, any two in 14 and any three in 16 leave one mask
+#: intact in one of the windows; these are the shortest stretches in which so many changes still make
+#: ``MIN_OVERLAP``.
+MASKS = (
+    "101101101101", "110110110110", "011011011011",
+    "111000101011", "100111010011", "110101000111", "110010111001",
+)
 #: Equal words less changed words that make an overlap.
 MIN_OVERLAP = 10
 #: Seeds of test items that are broadcast at once; a larger benchmark is searched in blocks.

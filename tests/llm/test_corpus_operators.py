@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and exact round trips on small rows."""
 
+import itertools
 import os
 import zlib
 
@@ -137,6 +138,30 @@ def test_leaks_tolerate_changed_words(spark, docs):
     assert decontamination.without_leaks(docs, bench).count() == docs.count()
 
 
+def test_leaks_are_found_wherever_words_changed(spark):
+    def overlap(equal):
+        run = best = 0
+        for same in equal:
+            run = max(0, run + (1 if same else -1))
+            best = max(best, run)
+        return best
+
+    rows, bench, expected = [], [], set()
+    for item_id, (length, changes) in enumerate([(12, 1), (15, 2), (16, 3)]):
+        item = [f"i{item_id}w{i}" for i in range(length)]
+        bench.append((item_id, " ".join(item)))
+        for places in itertools.combinations(range(length), changes):
+            if overlap(i not in places for i in range(length)) >= decontamination.MIN_OVERLAP:
+                expected.add((len(rows), item_id))
+            changed = ["other" if i in places else word for i, word in enumerate(item)]
+            rows.append((len(rows), f"before {' '.join(changed)} after"))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(bench, "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_shards_are_contiguous_and_even(docs, texts):
     rows = shards.shard_by_bytes(docs, 4).collect()
     sizes = [len((t or "").encode()) + 1 for _, t in texts]
