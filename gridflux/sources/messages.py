@@ -139,14 +139,14 @@ def unified_feed(records: DataFrame) -> DataFrame:
     return sensor.unionByName(power)
 
 
-def to_sensor_readings(decoded: DataFrame) -> DataFrame:
-    """Decodable sensor messages as raw reading rows.
+def sensor_fields() -> list[Column]:
+    """A decoded sensor message as the columns of a raw reading, with its place at the broker.
 
     A missing sensor id becomes ``<station_id>-<READING_TYPE>``; location takes the
     station name; an absent quality flag is 0 while an explicit null stays NULL.
     """
     flag_present = F.array_contains(F.col("_keys"), F.lit("quality_flag"))
-    return decoded.where(F.col("reason").isNull()).select(
+    return [
         event_time().alias("time"),
         F.coalesce(F.col("m.sensor_id"), sensor_of("m.station_id", "m.reading_type")).alias("sensor_id"),
         F.col("m.station_name").alias("location"),
@@ -157,7 +157,12 @@ def to_sensor_readings(decoded: DataFrame) -> DataFrame:
         F.col("m.station_id").alias("station_id"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
-    )
+    ]
+
+
+def to_sensor_readings(decoded: DataFrame) -> DataFrame:
+    """Decodable sensor messages as raw reading rows (see ``sensor_fields``)."""
+    return decoded.where(F.col("reason").isNull()).select(*sensor_fields())
 
 
 def to_power_generation(decoded: DataFrame) -> DataFrame:
@@ -232,6 +237,13 @@ def encode_power(generation: DataFrame, stations: DataFrame, topic: str = POWER_
     return encode_messages(body, topic)
 
 
+def decode_power(records: DataFrame) -> DataFrame:
+    """Published power messages as typed rows, one column per field."""
+    message = F.from_json(F.col("value").cast("string"), POWER_MESSAGE)
+    fields = [f"m.{name}" for name in POWER_MESSAGE.fieldNames() if name != "time"]
+    return records.select(message.alias("m")).select(event_time().alias("time"), *fields)
+
+
 def retention_filter(records: DataFrame, as_of, retention_days: dict[str, int] | None = None) -> DataFrame:
     """Keep records whose broker timestamp is within their topic's retention before ``as_of``;
     topics without a retention are kept. The small topic→TTL map is inlined as a CASE."""

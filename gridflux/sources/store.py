@@ -89,12 +89,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none when it is a file or missing."""
     jpath, fs = _hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns ``schema`` of a table that a job wrote. One without rows may have no files, or no folder."""
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+
+
+# --------------------------------------------------------------------------- loads
+
+
+def append_load(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
+    """Append ``df`` to a lasting table as one load, in a folder of its own; returns the load's name.
+
+    Spark adds ``_SUCCESS`` when all files are in place, and ``read_loads`` opens only folders that have
+    it, so a run that died half-way has added nothing.
+    """
+    name = _version_name()
+    df.write.mode("error").partitionBy(*partition_by).parquet(f"{table_dir.rstrip('/')}/load={name}")
+    return name
+
+
+def committed_loads(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the complete loads of a table, oldest first."""
+    names = [name for name in list_dirs(spark, table_dir) if name.startswith("load=")]
+    return [n.removeprefix("load=") for n in names if path_exists(spark, f"{table_dir.rstrip('/')}/{n}/_SUCCESS")]
+
+
+def read_loads(
+    spark: SparkSession, table_dir: str, schema: StructType, loads: Sequence[str] | None = None
+) -> DataFrame:
+    """All complete loads of a table (or the named ones) as one DataFrame."""
+    base = table_dir.rstrip("/")
+    names = committed_loads(spark, base) if loads is None else loads
+    if not names:
+        return spark.createDataFrame([], schema)
+    folders = [f"{base}/load={name}" for name in names]
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.fieldNames())
+
+
 # --------------------------------------------------------------------------- upsert
 
 

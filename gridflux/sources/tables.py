@@ -189,21 +189,28 @@ def scan_table(
     table: str,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
-    partitioned: bool = False,
+    partitioned: bool | None = None,
 ) -> DataFrame:
     """Typed scan of one table, optionally bounded to ``[start, end)`` on its time column.
 
     The bounds are literals, so Catalyst pushes them into the Parquet reader
-    as row-group filters. With ``partitioned=True`` the table is a folder
-    partitioned by UTC ``event_date`` (as ``store.write_partitioned`` writes it);
-    the bounds are then also applied to that column so whole date folders are
-    pruned before any file is opened.
+    as row-group filters. When the table is a folder partitioned by UTC
+    ``event_date`` (as ``store.write_partitioned`` writes it), which a bounded scan
+    finds out by itself, the bounds are also applied to that column, so whole date
+    folders are pruned before any file is opened.
     """
+    from gridflux.sources.store import list_dirs
+
     schema = SCHEMAS[table]
+    bounded = start is not None or end is not None
+    if partitioned is None:
+        partitioned = bounded and any(
+            name.startswith("event_date=") for name in list_dirs(spark, table_path(root, table))
+        )
     if partitioned:
         schema = StructType([*schema.fields, StructField("event_date", DateType())])
     df = spark.read.schema(schema).parquet(table_path(root, table))
-    if start is None and end is None:
+    if not bounded:
         return df
     time_col = F.col(TIME_COLUMNS[table])
     if start is not None:
@@ -214,7 +221,7 @@ def scan_table(
         df = df.where(time_col < _instant(end))
         if partitioned:
             df = df.where(F.col("event_date") <= F.to_date(_instant(end)))
-    return df
+    return df.select(*SCHEMAS[table].fieldNames())
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -15,12 +15,12 @@ same folders resumes from the checkpoints.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from gridflux.functions.grid import flagged
@@ -48,6 +48,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def record_stream(spark: SparkSession, records: str | DataFrame) -> DataFrame:
+    """Broker records as a stream: from the folder they land in, or the caller's own stream.
+
+    A Kafka source has the same columns, so ``spark.readStream.format("kafka")...load()`` fits as it is.
+    """
+    return records if isinstance(records, DataFrame) else stream_source(spark, records, SCHEMAS["grid_messages"])
+
+
 def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return stream_source(spark, table_path(root, table), SCHEMAS[table])
 
@@ -69,6 +77,23 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence
     return w.trigger(availableNow=True).start(path)
 
 
+#: Where messages go: a folder, or a function that points a stream writer at a broker.
+Sink = str | Callable[[DataStreamWriter], DataStreamWriter]
+
+
+def publish(published: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
+    """Publish a stream of (topic, key, value) messages.
+
+    For a broker, ``sink`` sets format and options, for example
+    ``lambda w: w.format("kafka").option("kafka.bootstrap.servers", hosts)``. A folder receives each
+    message exactly once, also across restarts; a broker that does not deduplicate, at least once.
+    """
+    if isinstance(sink, str):
+        return _file_sink(published, sink, checkpoint)
+    writer = published.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    return sink(writer).trigger(availableNow=True).start()
+
+
 def quarantine_future(
     df: DataFrame, path: str, checkpoint: str, after: datetime = FUTURE_AFTER
 ) -> tuple[DataFrame, StreamingQuery]:
@@ -80,9 +105,9 @@ def quarantine_future(
 # ----------------------------------------------------------------------------- ingest
 
 
-def run_sensor_ingest(spark: SparkSession, records_path: str, table: str, rejects: str, checkpoints: str) -> list[StreamingQuery]:
+def run_sensor_ingest(spark: SparkSession, records: str | DataFrame, table: str, rejects: str, checkpoints: str) -> list[StreamingQuery]:
     """Sensor messages → raw readings table (partitioned by UTC date); failures → rejects with a reason."""
-    src = stream_source(spark, records_path, SCHEMAS["grid_messages"])
+    src = record_stream(spark, records)
     decoded = messages.decode(src, messages.SENSOR_TOPIC)
     rows = messages.to_sensor_readings(decoded).withColumn("_why", quality.reasons())
     accepted = rows.where(F.size("_why") == 0).drop("_why").withColumn("event_date", F.to_date("time"))
@@ -97,9 +122,9 @@ def run_sensor_ingest(spark: SparkSession, records_path: str, table: str, reject
     return _await([q1, q2])
 
 
-def run_generation_ingest(spark: SparkSession, records_path: str, table: str, rejects: str, checkpoints: str) -> list[StreamingQuery]:
+def run_generation_ingest(spark: SparkSession, records: str | DataFrame, table: str, rejects: str, checkpoints: str) -> list[StreamingQuery]:
     """Power messages → raw generation table, deriving the missing one of output and factor."""
-    src = stream_source(spark, records_path, SCHEMAS["grid_messages"])
+    src = record_stream(spark, records)
     decoded = messages.decode(src, messages.POWER_TOPIC)
     rows = messages.to_power_generation(decoded).withColumn(
         "_why", quality.reasons(quality.GENERATION_NOT_NULL, quality.GENERATION_WIDTHS)
@@ -120,7 +145,7 @@ def run_generation_ingest(spark: SparkSession, records_path: str, table: str, re
 DELIVERIES = "topic string, value binary, partition int, offset bigint, timestamp timestamp, digest string, event_date date"
 
 
-def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpoint: str, days_apart: int = 1) -> list[StreamingQuery]:
+def run_delivery_dedup(spark: SparkSession, records: str | DataFrame, out: str, checkpoint: str, days_apart: int = 1) -> list[StreamingQuery]:
     """Keep one copy of each (topic, value): producer retries repeat the same bytes shortly after.
 
     Each micro-batch is compared with the digests stored for its dates and ``days_apart`` days
@@ -141,8 +166,8 @@ def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpo
             fresh = fresh.join(known, same, "left_anti")
         fresh.write.mode("append").partitionBy("event_date").parquet(out)
 
-    records = (
-        stream_source(spark, records_path, SCHEMAS["grid_messages"])
+    hashed = (
+        record_stream(spark, records)
         .where(F.col("value").isNotNull())
         .select(
             "topic", "value", "partition", "offset", "timestamp",
@@ -150,7 +175,7 @@ def run_delivery_dedup(spark: SparkSession, records_path: str, out: str, checkpo
         )
     )
     query = (
-        records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        hashed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     return _await([query])
@@ -273,7 +298,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     )
 
 
-def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
+def run_reading_alerts(spark: SparkSession, root: str, sink: Sink, quarantine: str, checkpoints: str, future_after: datetime = FUTURE_AFTER) -> list[StreamingQuery]:
     """Publish one alert message per (sensor_id, time) holding a flagged or out-of-range reading."""
     src = table_stream(spark, root, "sensor_readings")
     specs = spark.read.schema(SCHEMAS["reading_specs"]).parquet(table_path(root, "reading_specs"))
@@ -282,10 +307,20 @@ def run_reading_alerts(spark: SparkSession, root: str, topic_dir: str, quarantin
         qualifying_alerts(on_time.withWatermark("time", LATENESS), specs)
         .dropDuplicates(["sensor_id", "time"])
     )
-    q1 = _file_sink(alert_messages(alerts), topic_dir, checkpoints + "/alerts")
+    q1 = publish(alert_messages(alerts), sink, checkpoints + "/alerts")
     return _await([q0, q1])
 
 
+def run_generation_publish(
+    spark: SparkSession, samples: str | DataFrame, stations: DataFrame, sink: Sink, checkpoint: str
+) -> list[StreamingQuery]:
+    """Publish every power output sample, from its landed table or the caller's stream, as a message
+    on the generation topic, completed with the station's name, type and capacity."""
+    if isinstance(samples, str):
+        samples = stream_source(spark, samples, SCHEMAS["power_generation"])
+    return _await([publish(messages.encode_power(samples, stations), sink, checkpoint)])
+
+
 def run_alert_episodes(
     spark: SparkSession, root: str, out: str, control_dir: str, quarantine: str, checkpoints: str,
     gap: timedelta = timedelta(minutes=5), min_count: int = 2, future_after: datetime = FUTURE_AFTER,
