@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridflux.models import forecast as fc
 from gridflux.session import run_dir, use_utc
+from gridflux.sources import store
 from gridflux.sources.tables import scan_table
 
 UTC = timezone.utc
@@ -25,7 +26,7 @@ def seasonal_demand_forecast(spark: SparkSession, root: str, origin: datetime =
     )
     path = run_dir(spark, "seasonal_demand_forecast") + "/demand_forecast"
     out.write.partitionBy("horizon").parquet(path)
-    return spark.read.parquet(path).select("region", "horizon", "target_time", "forecast_mw")
+    return store.read_written(spark, path, out.schema)
 
 
 def price_forecast(spark: SparkSession, root: str, origin: datetime = ORIGIN) -> DataFrame:

@@ -277,8 +277,9 @@ def weather_observations(spark: SparkSession, root: str) -> DataFrame:
 def weather_payload_load(spark: SparkSession, root: str) -> DataFrame:
     """Flatten stored payloads and write the flat weather table; return it as read back."""
     path = run_dir(spark, "weather_payload_load") + "/weather"
-    store.write_partitioned(weather_observations(spark, root), path, cluster_by=["region"])
-    return spark.read.parquet(path).select("payload_id", "time", "region", "temp_c", "wind_kph")
+    observations = weather_observations(spark, root)
+    store.write_partitioned(observations, path, cluster_by=["region"])
+    return store.read_written(spark, path, observations.schema)
 
 
 _OBS = """(SELECT payload_id, timestamp AS time, r.name AS region, r.temp_c AS temp_c, r.wind_kph AS wind_kph
@@ -343,8 +344,7 @@ def readings_conform_load(spark: SparkSession, root: str) -> DataFrame:
     ok, bad = quality.conform(r)
     bad.write.mode("append").parquet(base + "/quarantine")
     store.write_partitioned(ok, base + "/sensor_readings", cluster_by=["sensor_id"])
-    out = spark.read.parquet(base + "/sensor_readings")
-    return out.select("time", "sensor_id", "location", "reading_type", "value", "unit", "quality_flag", "event_date")
+    return store.read_written(spark, base + "/sensor_readings", store.with_event_date(ok).schema)
 
 
 READINGS_CONFORM_LOAD_SQL = """

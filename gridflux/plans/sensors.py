@@ -259,7 +259,7 @@ def gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "gap_interpolation") + "/interpolated_readings"
     series = sensors.gap_interpolation(r)
     store.write_partitioned(series, path, time_col="bucket", cluster_by=["sensor_id"], newest_first=False)
-    return spark.read.parquet(path).select("sensor_id", "bucket", "value", "filled")
+    return store.read_written(spark, path, series.schema)
 
 
 GAP_INTERPOLATION_SQL = f"""
@@ -304,8 +304,9 @@ def equipment_health_table(spark: SparkSession, root: str) -> DataFrame:
 def equipment_health_scores(spark: SparkSession, root: str) -> DataFrame:
     """Daily health index per station, written as a table and read back."""
     path = run_dir(spark, "equipment_health_scores") + "/equipment_health"
-    equipment_health_table(spark, root).write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("station_id", "day", "oor_share", "flag_share", "hot_share", "health")
+    health = equipment_health_table(spark, root)
+    health.write.partitionBy("day").parquet(path)
+    return store.read_written(spark, path, health.schema)
 
 
 EQUIPMENT_HEALTH_SQL = f"""
@@ -329,7 +330,7 @@ def validated_readings(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "validated_readings") + "/validated_readings"
     clean = sensors.validated_readings(r, s, quality.conforms())
     store.write_partitioned(clean, path, cluster_by=["sensor_id"])
-    return spark.read.parquet(path).select(*sensors.READING_COLUMNS)
+    return store.read_written(spark, path, clean.schema)
 
 
 VALIDATED_READINGS_SQL = f"""
