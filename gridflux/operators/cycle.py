@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stri
 from gridflux.functions.grid import hour_start
 from gridflux.operators import quality, rollups
 from gridflux.operators.joins import bounded_broadcast
+from gridflux.session import materialize
 from gridflux.sources import messages, store
 from gridflux.sources.tables import HOURLY_AGGREGATES, SENSOR_READINGS
 
@@ -57,13 +58,16 @@ def load_new(records: DataFrame, as_of: datetime, readings_dir: str) -> str | No
     oldest = due.agg(F.min("timestamp")).first()[0]
     if oldest is None:
         return None
-    # A record keeps its stamp, so only loaded rows stamped since the oldest record on offer can be it.
-    known = store.read_loads(spark, readings_dir, LOADED).where(F.col("landed_at") >= F.lit(oldest))
-    taken = known.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"))
-    fresh = due.join(taken, ["partition", "offset"], "left_anti")
-    if fresh.isEmpty():
+    loads = store.committed_loads(spark, readings_dir)
+    if loads:
+        # A record keeps its stamp, so only loaded rows stamped since the oldest record on offer can be it.
+        known = store.read_loads(spark, readings_dir, LOADED, loads).where(F.col("landed_at") >= F.lit(oldest))
+        taken = known.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"))
+        due = due.join(taken, ["partition", "offset"], "left_anti")
+    rows = materialize(judged_messages(due))  # decoded once, although sorting them for storage reads them twice
+    if rows.isEmpty():
         return None
-    rows = judged_messages(fresh).repartitionByRange("accepted", "event_date", "sensor_id", "time")
+    rows = rows.repartitionByRange("accepted", "event_date", "sensor_id", "time")
     return store.append_load(rows, readings_dir, ["accepted", "event_date"])
 
 

@@ -7,13 +7,24 @@ stations: a two-level aggregation whose first level combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from zoneinfo import available_timezones
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from gridflux.functions.grid import hour_start, hours_between, minutes_between, safe_ratio, utc_day
+from gridflux.functions.grid import (
+    hour_start,
+    hours_between,
+    is_number,
+    minutes_between,
+    normalized_type,
+    safe_ratio,
+    utc_day,
+)
 from gridflux.operators.joins import bounded_broadcast
-from gridflux.operators.sequence import day_chunk, previous_row
+from gridflux.operators.sequence import asof_join, day_chunk, previous_row
 
 GENERATION_COLUMNS = ["time", "station_id", "generation_mw", "capacity_factor", "fuel_type", "emissions_tons"]
 RENEWABLE_FUELS = ("hydro", "wind", "solar")
@@ -191,17 +202,64 @@ def demand_vs_generation(demand: DataFrame, generation: DataFrame) -> DataFrame:
     )
 
 
-def demand_profile(demand: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Per region and hour of day in ``tz`` (UTC by default): mean, peak and load factor (mean ÷ peak)."""
-    local = F.col("time") if tz == "UTC" else F.from_utc_timestamp(F.col("time"), tz)
+def demand_profile(demand: DataFrame, tz: str | Column = "UTC", keys: Sequence[str] = ("region",)) -> DataFrame:
+    """Per region and hour of day in ``tz`` (UTC by default): mean, peak and load factor (mean ÷ peak).
+
+    ``tz`` may be a column, so that every row is taken in its own zone."""
+    local = F.col("time") if isinstance(tz, str) and tz == "UTC" else F.from_utc_timestamp(F.col("time"), tz)
     return (
         demand.where(F.col("demand_mw").isNotNull())
-        .groupBy("region", F.hour(local).alias("hour_of_day"))
+        .groupBy(*keys, F.hour(local).alias("hour_of_day"))
         .agg(F.avg("demand_mw").alias("mean_mw"), F.max("demand_mw").alias("peak_mw"))
         .withColumn("load_factor", F.when(F.col("peak_mw") > 0, F.col("mean_mw") / F.col("peak_mw")))
     )
 
 
+def _zone_names(spark: SparkSession) -> list[str]:
+    """IANA time zone names that Spark's own clock knows as well."""
+    jvm = spark.sparkContext._jvm
+    known = set(jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(","))
+    aliases = {"EST", "GMT+0", "GMT-0", "HST", "MST"}  # valid, although Java does not list them
+    return sorted(available_timezones() & (known | aliases))
+
+
+def demand_profile_local(demand: DataFrame, zones: DataFrame) -> DataFrame:
+    """``demand_profile`` on each region's local clock, daylight saving included.
+
+    ``zones`` gives a region's time_zone. Regions without one, or with a name that is not exactly an IANA
+    time zone, are taken in UTC."""
+    names = _zone_names(demand.sparkSession)
+    named = zones.select("region", F.when(F.col("time_zone").isin(names), F.col("time_zone")).alias("time_zone"))
+    zoned = demand.join(bounded_broadcast(named), "region", "left").fillna("UTC", ["time_zone"])
+    return demand_profile(zoned, F.col("time_zone"), ["region", "time_zone"])
+
+
+def wind_output_by_speed(
+    generation: DataFrame, stations: DataFrame, observations: DataFrame, width_kph: int = 10, tolerance_minutes: int = 360
+) -> DataFrame:
+    """Output share of every wind station per band of wind speed, next to the mean of all other stations.
+
+    The others' mean is the band's totals less the station's own, so stations are never paired."""
+    wind = stations.where(
+        (normalized_type("station_type") == "wind") & (F.col("capacity_mw") > 0) & F.col("region").isNotNull()
+    ).select("station_id", "region", "capacity_mw")
+    samples = (
+        generation.where(is_number("generation_mw")).join(bounded_broadcast(wind), "station_id")
+        .select("station_id", "region", "time", (F.col("generation_mw") / F.col("capacity_mw")).alias("share"))
+    )
+    newest = F.max(F.struct("payload_id", "wind_kph"))["wind_kph"]
+    winds = observations.groupBy("region", "time").agg(newest.alias("wind_kph"))
+    met = asof_join(samples, winds, "region", "time", "time", ["wind_kph"], tolerance_minutes).where(is_number("wind_kph"))
+    band = (F.floor(F.col("wind_kph") / width_kph) * width_kph).cast("double").alias("band_kph")
+    own = met.groupBy("station_id", band).agg(F.count("*").alias("samples"), F.sum("share").alias("total"))
+    every = own.groupBy("band_kph").agg(F.sum("samples").alias("all_samples"), F.sum("total").alias("all_total"))
+    others = F.col("all_samples") - F.col("samples")
+    return own.join(bounded_broadcast(every), "band_kph").select(
+        "station_id", "band_kph", "samples", (F.col("total") / F.col("samples")).alias("station_share"),
+        F.when(others > 0, F.try_divide(F.col("all_total") - F.col("total"), others)).alias("peer_share"),
+    )
+
+
 def forecast_error(demand: DataFrame) -> DataFrame:
     """Per region: bias, MAE, RMSE and MAPE of the stored forecast against demand."""
     both = F.col("demand_mw").isNotNull() & F.col("forecast_demand_mw").isNotNull()

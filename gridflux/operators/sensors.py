@@ -86,6 +86,34 @@ def reading_range_check(readings: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def detector_scorecard(readings: DataFrame, specs: DataFrame) -> DataFrame:
+    """How well the range check and the control chart find what the sensors flag themselves, per reading type.
+
+    Scored are instants, that is distinct (sensor_id, time) pairs, so copies of a reading weigh nothing. An
+    instant counts for a detector that gave it a verdict. Both detectors' verdicts are grouped together by
+    instant, without joining them."""
+    checked = range_flags(with_spec(readings, specs)).select(
+        "sensor_id", "time", F.col("_ntype").alias("reading_type"), flagged().alias("flagged"),
+        F.col("out_of_range").alias("range"), F.lit(None).cast("boolean").alias("control_chart"),
+    )
+    charted = control_chart(readings).select("sensor_id", "time", F.col("out_of_control").alias("control_chart"))
+    instants = checked.unionByName(charted, allowMissingColumns=True).groupBy("sensor_id", "time").agg(
+        F.min("reading_type").alias("reading_type"),
+        *[F.max(name).alias(name) for name in ("flagged", "range", "control_chart")],
+    )
+    judged = instants.unpivot(["reading_type", "flagged"], ["range", "control_chart"], "detector", "verdict")
+    hit = F.col("flagged") & F.col("verdict")
+    return (
+        judged.where("verdict is not null").groupBy("detector", "reading_type")
+        .agg(
+            F.count("*").alias("judged"), F.count_if("flagged").alias("flagged"),
+            F.count_if("verdict").alias("detected"), F.count_if(hit).alias("hits"),
+        )
+        .withColumn("precision", F.try_divide("hits", "detected"))
+        .withColumn("recall", F.try_divide("hits", "flagged"))
+    )
+
+
 def anomaly_rate_daily(readings: DataFrame, specs: DataFrame) -> DataFrame:
     """Per station and UTC day: rows, flagged, out of range, either, and the anomalous share."""
     checked = range_flags(with_spec(readings, specs))

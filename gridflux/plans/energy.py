@@ -189,6 +189,21 @@ FROM power_demand WHERE demand_mw IS NOT NULL GROUP BY 1, 2
 """
 
 
+def demand_profile_local(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, peak and load factor per region and hour of day on the region's own clock."""
+    d, z = _tables(spark, root, "power_demand", "region_time_zones")
+    return energy.demand_profile_local(d, z)
+
+
+DEMAND_PROFILE_LOCAL_SQL = """
+WITH z AS (SELECT region, time_zone FROM region_time_zones WHERE time_zone IN (SELECT name FROM pg_timezone_names())),
+d AS (SELECT d.*, coalesce(z.time_zone, 'UTC') AS time_zone FROM power_demand d LEFT JOIN z ON d.region = z.region)
+SELECT region, time_zone, hour(timezone(time_zone, time))::INTEGER AS hour_of_day, avg(demand_mw) AS mean_mw,
+       max(demand_mw) AS peak_mw, CASE WHEN max(demand_mw) > 0 THEN avg(demand_mw) / max(demand_mw) END AS load_factor
+FROM d WHERE demand_mw IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def forecast_error(spark: SparkSession, root: str) -> DataFrame:
     """Bias, MAE, RMSE and MAPE of the stored demand forecast per region."""
     (d,) = _tables(spark, root, "power_demand")

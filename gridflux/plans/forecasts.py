@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflux.models import forecast as fc
-from gridflux.session import run_dir, use_utc
+from gridflux.models import release
+from gridflux.session import materialize, run_dir, use_utc
 from gridflux.sources import store
 from gridflux.sources.tables import scan_table
 
 UTC = timezone.utc
 ORIGIN = datetime(2024, 1, 22, tzinfo=UTC)
+RELEASE_ORIGIN = datetime(2024, 1, 29, tzinfo=UTC)
 BACKTEST_ORIGINS = [datetime(2024, 1, 15, tzinfo=UTC) + timedelta(days=i) for i in range(14)]
 
 
@@ -47,6 +49,24 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def demand_forecast_release(spark: SparkSession, root: str) -> DataFrame:
+    """The demand forecast of the method that was most accurate per region and horizon, with its past error.
+
+    Written with the run: the errors of every method, and the released forecasts."""
+    use_utc(spark)
+    demand = scan_table(spark, root, "power_demand")
+    said = materialize(release.all_forecasts(spark, demand, "region", "demand_mw", [*BACKTEST_ORIGINS, RELEASE_ORIGIN]))
+    past, now = said.where(F.col("origin") != F.lit(RELEASE_ORIGIN)), said.where(F.col("origin") == F.lit(RELEASE_ORIGIN))
+    base = run_dir(spark, "demand_forecast_release")
+    errors = release.method_errors(past)
+    errors.write.parquet(base + "/method_errors")
+    out = release.released(now, store.read_written(spark, base + "/method_errors", errors.schema)).select(
+        F.col("key").alias("region"), "horizon", "method", "n", "mae", "target_time", F.col("forecast").alias("forecast_mw")
+    )
+    out.write.parquet(base + "/released")
+    return store.read_written(spark, base + "/released", out.schema)
+
+
 _X = "(epoch_us({t}) - epoch_us(TIMESTAMPTZ '2024-01-01 00:00:00+00'))::DOUBLE / 3600000000"
 _HORIZONS = ("(VALUES ('15m', INTERVAL 15 minute), ('1h', INTERVAL 1 hour), ('24h', INTERVAL 24 hour), "
              "('7d', INTERVAL 7 day)) h(horizon, d)")
@@ -89,3 +109,28 @@ SELECT key AS region, horizon, count(*)::BIGINT AS n, avg(err) AS mae,
        100 * avg(CASE WHEN actual <> 0 THEN err / abs(actual) END) AS mape
 FROM e GROUP BY 1, 2
 """
+
+_KNOWN_DEMAND = "(SELECT * FROM power_demand WHERE demand_mw IS NOT NULL AND NOT isnan(demand_mw))"
+_RELEASE_ORIGINS = _BACKTEST_ORIGINS.replace("2024-01-28", "2024-01-29")
+
+DEMAND_FORECAST_RELEASE_SQL = f"""
+WITH a AS (SELECT region AS key, time, avg(demand_mw) AS actual FROM {_KNOWN_DEMAND} GROUP BY 1, 2),
+t AS (SELECT key, origin, horizon, origin + d AS target_time, CASE horizon WHEN '7d' THEN 14 ELSE 7 END AS back
+      FROM (SELECT DISTINCT key FROM a), {_RELEASE_ORIGINS}, {_HORIZONS}),
+p AS ({_seasonal_sql(_KNOWN_DEMAND, 'region', 'demand_mw', _RELEASE_ORIGINS)}),
+m AS (SELECT t.*, p.forecast AS seasonal, w.actual AS last_week, a.actual,
+             (SELECT arg_max(l.actual, l.time) FROM a l WHERE l.key = t.key AND l.time < t.origin) AS latest
+      FROM t LEFT JOIN p USING (key, origin, horizon, target_time)
+      LEFT JOIN a w ON w.key = t.key AND w.time = t.target_time - back * INTERVAL 1 day
+      LEFT JOIN a ON a.key = t.key AND a.time = t.target_time),
+long AS (UNPIVOT (SELECT key, origin, horizon, target_time, actual, seasonal, last_week, latest FROM m)
+         ON seasonal, last_week, latest INTO NAME method VALUE forecast),
+e AS (SELECT key, horizon, method, count(*) AS n, avg(abs(forecast - actual)) AS mae FROM long
+      JOIN m USING (key, origin, horizon, actual)
+      WHERE origin < TIMESTAMPTZ '2024-01-29 00:00:00+00' AND seasonal + last_week + latest + actual IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT *, row_number() OVER (PARTITION BY key, horizon ORDER BY mae, method) AS place FROM e)
+SELECT b.key AS region, b.horizon, b.method, b.n::BIGINT AS n, b.mae, t.target_time, long.forecast AS forecast_mw
+FROM b JOIN t ON t.key = b.key AND t.horizon = b.horizon AND t.origin = TIMESTAMPTZ '2024-01-29 00:00:00+00'
+LEFT JOIN long ON long.key = b.key AND long.horizon = b.horizon AND long.origin = t.origin AND long.method = b.method
+WHERE place = 1
+"""

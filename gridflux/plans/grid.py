@@ -337,6 +337,29 @@ SELECT * FROM (
 """
 
 
+def wind_output_by_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Wind power curve per station and band of wind speed, next to that of all other wind stations."""
+    g, s = _tables(spark, root, "power_generation", "grid_stations")
+    return energy.wind_output_by_speed(g, s, weather_observations(spark, root))
+
+
+WIND_OUTPUT_BY_SPEED_SQL = f"""
+WITH s AS (SELECT station_id, region, capacity_mw FROM grid_stations
+           WHERE lower(trim(station_type)) = 'wind' AND capacity_mw > 0 AND region IS NOT NULL),
+o AS (SELECT * FROM {_OBS} WHERE region IS NOT NULL),
+x AS (SELECT g.station_id, floor(w.wind_kph / 10) * 10 AS band_kph, g.generation_mw / s.capacity_mw AS share
+      FROM power_generation g JOIN s USING (station_id) JOIN LATERAL (
+        SELECT o.wind_kph FROM o WHERE o.region = s.region AND o.time <= g.time AND o.time >= g.time - INTERVAL 6 hour
+        ORDER BY o.time DESC, o.payload_id DESC, o.wind_kph DESC NULLS LAST LIMIT 1) w ON true
+      WHERE NOT isnan(g.generation_mw) AND NOT isnan(w.wind_kph)),
+k AS (SELECT DISTINCT station_id, band_kph FROM x)
+SELECT k.station_id, k.band_kph, (count(*) FILTER (WHERE x.station_id = k.station_id))::BIGINT AS samples,
+       avg(share) FILTER (WHERE x.station_id = k.station_id) AS station_share,
+       avg(share) FILTER (WHERE x.station_id <> k.station_id) AS peer_share
+FROM k JOIN x USING (band_kph) GROUP BY 1, 2
+"""
+
+
 def readings_conform_load(spark: SparkSession, root: str) -> DataFrame:
     """Load raw readings into the date-partitioned table; rejects go to a quarantine folder."""
     (r,) = _tables(spark, root, "sensor_readings")

@@ -213,6 +213,25 @@ FROM w
 """
 
 
+def anomaly_detector_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of both anomaly detectors against the sensors' own flags."""
+    r, s = _tables(spark, root, "sensor_readings", "reading_specs")
+    return sensors.detector_scorecard(r, s)
+
+
+ANOMALY_DETECTOR_SCORECARD_SQL = f"""
+WITH r AS (SELECT sensor_id, time, min({NTYPE_SQL}) AS reading_type, bool_or(coalesce(quality_flag > 0, false)) AS flagged
+           FROM sensor_readings GROUP BY 1, 2),
+v AS (SELECT 'range' AS detector, sensor_id, time, bool_or({_OOR_SQL}) AS verdict FROM {_MATCHED} GROUP BY 2, 3
+      UNION ALL
+      SELECT 'control_chart', sensor_id, time, bool_or(out_of_control) FROM ({CONTROL_CHART_FLAGS_SQL}) GROUP BY 2, 3),
+c AS (SELECT detector, reading_type, count(*)::BIGINT AS judged, (count(*) FILTER (WHERE flagged))::BIGINT AS flagged,
+             (count(*) FILTER (WHERE verdict))::BIGINT AS detected, (count(*) FILTER (WHERE verdict AND flagged))::BIGINT AS hits
+      FROM r JOIN v USING (sensor_id, time) WHERE verdict IS NOT NULL GROUP BY 1, 2)
+SELECT *, hits / nullif(detected, 0) AS precision, hits / nullif(flagged, 0) AS recall FROM c
+"""
+
+
 def trend_runs(spark: SparkSession, root: str) -> DataFrame:
     """Rising, falling and flat runs of at least four readings per sensor."""
     (r,) = _tables(spark, root, "sensor_readings")

@@ -113,7 +113,7 @@ def append_load(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ())
     Spark adds ``_SUCCESS`` when all files are in place, and ``read_loads`` opens only folders that have
     it, so a run that died half-way has added nothing.
     """
-    name = _version_name()
+    name = version_name()
     df.write.mode("error").partitionBy(*partition_by).parquet(f"{table_dir.rstrip('/')}/load={name}")
     return name
 
@@ -215,7 +215,7 @@ def upsert_table(
 # --------------------------------------------------------------------------- snapshots
 
 
-def _version_name() -> str:
+def version_name() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -225,7 +225,7 @@ def publish_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] =
     Spark writes ``_SUCCESS`` only when the job commits, and readers pick the
     newest folder holding it, so a reader never sees a half-written version.
     """
-    folder = f"{table_dir.rstrip('/')}/{_version_name()}"
+    folder = f"{table_dir.rstrip('/')}/{version_name()}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -144,6 +144,11 @@ HOURLY_AGGREGATES = _schema(
     ("reading_count", LongType()),
 )
 
+REGION_TIME_ZONES = _schema(
+    ("region", StringType()),
+    ("time_zone", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "sensor_readings": SENSOR_READINGS,
     "grid_stations": GRID_STATIONS,
@@ -157,6 +162,7 @@ SCHEMAS: dict[str, StructType] = {
     "generation_costs": GENERATION_COSTS,
     "emission_factors": EMISSION_FACTORS,
     "reading_specs": READING_SPECS,
+    "region_time_zones": REGION_TIME_ZONES,
 }
 
 # The event-time column of each time-series table, used by time-bounded scans.

@@ -15,7 +15,7 @@ import pandas as pd
 TABLES = [
     "sensor_readings", "grid_stations", "station_updates", "power_generation", "power_demand",
     "weather_payloads", "grid_messages", "outage_records", "market_prices", "generation_costs",
-    "emission_factors", "reading_specs",
+    "emission_factors", "reading_specs", "region_time_zones",
 ]
 
 
