@@ -31,8 +31,10 @@ def text_of(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def byte_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
-    """Walk a text column in runs of about ``CHUNK_BYTES``: (first row, UTF-8 texts).
+def byte_chunks(
+    batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[tuple[int, list[bytes]]]:
+    """Walk a text column in runs of about ``size`` bytes: (first row, UTF-8 texts).
 
     A null becomes an empty text. A text longer than a chunk is a chunk of its own.
     """
@@ -40,7 +42,7 @@ def byte_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     first, held, texts = 0, 0, []
     for row, value in enumerate(values):
         text = value.as_py() or b""
-        if texts and held + len(text) > CHUNK_BYTES:
+        if texts and held + len(text) > size:
             yield first, texts
             first, held, texts = row, 0, []
         texts.append(text)

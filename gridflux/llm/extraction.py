@@ -35,10 +35,10 @@ TEMPLATE_PAGES = 3
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|$)"
-    r"|<[/!?]?[a-zA-Z][^<>]*>?|[^<]+|<",
+    r"|<[/!?]?[a-zA-Z](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*>?|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)([^<>]*?)(/?)>?$", re.DOTALL)
+_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)(.*?)(/?)>?$", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NUMBER = re.compile(r"\d+")
 _VOID = {
@@ -49,6 +49,11 @@ _INLINE = {
     "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Blocks that hold one piece of text; the region around them says whether it belongs to the template.
+_PIECES = {
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "caption", "figcaption",
+    "blockquote", "pre", "label", "summary",
+}
 #: Regions that are never main text, by tag and by words in class, id or role.
 _ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
 _ASIDE_WORDS = re.compile(
@@ -99,7 +104,7 @@ def _tokens(html: str) -> list[tuple[str, str, str]]:
             for a in _ATTRIBUTE.finditer(tag[3])
         )
         # numbers in names count pages and posts, not kinds of regions
-        role = _NUMBER.sub("0", " ".join([name, *values]).lower().strip())
+        role = " ".join([name, *(_NUMBER.sub("0", value) for value in values)]).lower().strip()
         if name in _VOID or tag[4]:
             found.append(("single", role, name))
         else:
@@ -203,8 +208,9 @@ def _asides(regions: list[_Region], size: int, rare: set[str]) -> set[int]:
 
 def _slots(
     tokens: list[tuple[str, str, str]], template: set[str], rare: set[str]
-) -> Iterator[tuple[bool, str, str]]:
-    """Blocks of text outside aside regions: whether in the article region, role of the region, text."""
+) -> Iterator[tuple[bool, str, str, int]]:
+    """Blocks of text outside aside regions: whether in the article region, role of the block, text, and
+    where the region around it starts."""
     regions, size = _regions(tokens, template)
     aside = _asides(regions, size, rare)
     starts = {region.start: region for region in regions}
@@ -221,8 +227,10 @@ def _slots(
             continue
         if text not in _INLINE:
             if kept and (joined := " ".join(unescape("".join(block)).split())):
-                roles = (region.role for region in reversed(opened))
-                yield main, next((r for r in roles if r.partition(" ")[0] not in _INLINE), ""), joined
+                names = [(r.role.partition(" ")[0], r) for r in reversed(opened)]
+                role = next((r.role for name, r in names if name not in _INLINE), "")
+                around = next((r.start for name, r in names if name not in _INLINE | _PIECES), -1)
+                yield main, role, joined, around
             block, kept = [], False
         elif text in ("br", "wbr"):
             block.append(" " if text == "br" else "")
@@ -236,9 +244,13 @@ def _slots(
             mains += _is_main(starts[at].role)
 
 
-def _varying(pages: list[list[tuple[bool, str, str]]]) -> Iterator[list[tuple[bool, str]]]:
-    """The slots of each page without the text that the template repeats; equal pages count as one."""
-    different = {tuple((role, text) for _, role, text in slots) for slots in pages if slots}
+def _varying(pages: list[list[tuple[bool, str, str, int]]]) -> Iterator[list[tuple[bool, str]]]:
+    """The slots of each page without regions that the template repeats; equal pages count as one.
+
+    A region goes only if all of its text comes back on other pages: a heading or byline that many
+    articles share stays with its article. In the article region everything stays.
+    """
+    different = {tuple((role, text) for _, role, text, _ in slots) for slots in pages if slots}
     least = max(TEMPLATE_PAGES, len(different) // 2 + 1)
     by_role: Counter = Counter()
     by_tag: Counter = Counter()
@@ -251,14 +263,15 @@ def _varying(pages: list[list[tuple[bool, str, str]]]) -> Iterator[list[tuple[bo
         # the entry of a menu that leads to its own page may be marked: of the blocks with that text, the
         # one in the most common kind of region then stands for the usual one
         marked: dict[tuple[str, str], tuple[str, str]] = {}
-        for block in {(role, text) for _, role, text in slots}:
+        for block in {(role, text) for _, role, text, _ in slots}:
             tag = (block[0].partition(" ")[0], block[1])
             if by_role[block] >= least:
                 fixed.add(block)
             if by_tag[tag] >= least:
                 marked[tag] = max(marked.get(tag, block), block, key=lambda b: (by_role[b], b))
         fixed.update(marked.values())
-        yield [(main, text) for main, role, text in slots if (role, text) not in fixed]
+        own = {around for _, role, text, around in slots if (role, text) not in fixed}
+        yield [(main, text) for main, _, text, around in slots if main or around in own]
 
 
 def main_texts(pages: list[str | None]) -> list[str]:

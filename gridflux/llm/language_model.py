@@ -34,6 +34,8 @@ RELIABLE = 5
 FREQUENT_SHARE = 0.001
 #: The closing token of a text, which is also the context of the next text's first word.
 END = np.uint64(0)
+#: Bytes of text whose pairs are looked up together.
+ASKED_BYTES = 8 << 20
 _WORD_BITS = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
 
@@ -120,9 +122,11 @@ def fit_vocabulary(docs: DataFrame) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            tokens = [own for _, texts in byte_chunks(batch) for own in hashes.of(texts)]
-            ends = np.full(len(tokens), END)
-            words, counts = np.unique(np.concatenate([*tokens, ends]), return_counts=True)
+            found = [(np.array([END]), np.array([batch.num_rows]))] if batch.num_rows else []
+            for _, texts in byte_chunks(batch):
+                own = np.concatenate([np.empty(0, np.uint64), *hashes.of(texts)])
+                found.append(np.unique(own, return_counts=True))
+            words, counts = _summed(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"]
             )
@@ -134,6 +138,16 @@ def fit_vocabulary(docs: DataFrame) -> Vocabulary:
     return Vocabulary(words[order], found["n"].to_numpy()[order])
 
 
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of several (values, counts), with their counts added up."""
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    values, counts = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(values)
+    values, starts = np.unique(values[order], return_index=True)
+    return values.astype(np.uint64), np.add.reduceat(counts[order], starts)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Integers as differences, byte by byte, compressed."""
     steps = np.diff(values, prepend=values[:1] * 0)
@@ -193,6 +207,7 @@ class KatzModel:
     layout: PairParts
     discount: np.ndarray
     backoff: dict[int, float]  # of the frequent first words
+    spent: np.ndarray  # frequent first words whose counts were all reliable
 
     def probabilities(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """P(second | first) of ``asked`` pairs from one part's sorted ``pairs`` and their counts."""
@@ -218,7 +233,9 @@ class KatzModel:
             at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
             hit = pairs[at] == asked
             size = vocabulary.seen[own[hit].astype(np.int64)].astype(float)
-            nothing_left = np.isin(own[hit], first[left < 1e-9]) & ~np.isin(own[hit], self.layout.frequent)
+            # what one part holds of a frequent word says nothing about the word as a whole
+            spent = np.setdiff1d(first[left < 1e-9], self.layout.frequent)
+            nothing_left = np.isin(own[hit], np.concatenate([spent, self.spent]))
             found[hit] = kept[at[hit]] / (size + nothing_left)
         return found
 
@@ -242,10 +259,11 @@ def fit_katz(docs: DataFrame) -> KatzModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [text for _, texts in byte_chunks(batch) for text in texts]
-            if not own:
+            if not batch.num_rows:
                 continue
-            pairs, counts = np.unique(_pairs(shared.value, own)[0], return_counts=True)
+            pairs, counts = _summed(
+                [np.unique(_pairs(shared.value, own)[0], return_counts=True) for _, own in byte_chunks(batch)]
+            )
             order, part = layout.sorted_by_part(pairs)
             rows = [
                 (p, _packed(pairs[order[at]]), _packed(counts[order[at]]))
@@ -287,11 +305,12 @@ def fit_katz(docs: DataFrame) -> KatzModel:
     by_first = {row["first"]: list(row)[1:] for row in found}
     discount = discounts(by_first.pop(-1, [0] * (RELIABLE + 3))[:-1])
     lost = (1 - discount[: RELIABLE + 1]) * np.arange(RELIABLE + 1)
+    left = {word: float(np.dot(lost, row[: RELIABLE + 1])) for word, row in by_first.items()}
     backoff = {
-        word: float(_backoff(np.dot(lost, row[: RELIABLE + 1]), vocabulary.seen[word], 1 - row[-1]))
-        for word, row in by_first.items()
+        word: float(_backoff(left[word], vocabulary.seen[word], 1 - row[-1])) for word, row in by_first.items()
     }
-    return KatzModel(shared, pairs, layout, discount, backoff)
+    spent = np.array([word for word, rest in left.items() if rest < 1e-9], np.uint64)
+    return KatzModel(shared, pairs, layout, discount, backoff, spent)
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -303,21 +322,19 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [text for _, texts in byte_chunks(batch) for text in texts]
-            if not own:
-                continue
-            pairs, text = _pairs(shared.value, own)
-            order, part = layout.sorted_by_part(pairs)
-            first = batch.column("row")[0].as_py()
-            numbers = batch.column("row").to_numpy()[text[order]] - first
-            rows = [
-                (p, first, _packed(pairs[order[at]]), _packed(numbers[at]))
-                for p, at in _blocks(part)
-            ]
-            columns = list(map(pa.array, zip(*rows, strict=True)))
-            yield pa.RecordBatch.from_arrays(columns, ["part", "batch", "pairs", "rows"])
-
-    light = KatzModel(shared, None, layout, model.discount, model.backoff)
+            for start, own in byte_chunks(batch, size=ASKED_BYTES):
+                pairs, text = _pairs(shared.value, own)
+                order, part = layout.sorted_by_part(pairs)
+                first = batch.column("row")[start].as_py()
+                numbers = batch.column("row").to_numpy()[start + text[order]] - first
+                rows = [
+                    (p, first, _packed(pairs[order[at]]), _packed(numbers[at]))
+                    for p, at in _blocks(part)
+                ]
+                columns = list(map(pa.array, zip(*rows, strict=True)))
+                yield pa.RecordBatch.from_arrays(columns, ["part", "batch", "pairs", "rows"])
+
+    light = KatzModel(shared, None, layout, model.discount, model.backoff, model.spent)
 
     def answer(key: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)

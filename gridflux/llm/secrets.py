@@ -90,10 +90,12 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
             if not plus:
                 break
             at = plus.end()
+        literals = list(dict.fromkeys(literals))  # a constant added to itself brings nothing new
         constants[name[1]] = literals
-        value = "".join(text[a:b] for a, b in literals)
-        if (score := _name_score(name[1])) and score * _literal_score(value) >= MIN_SCORE:
-            found += literals
+        if score := _name_score(name[1]):
+            value = "".join(text[a:b] for a, b in literals)
+            if score * _literal_score(value) >= MIN_SCORE:
+                found += literals
     return sorted(set(found))
 
 

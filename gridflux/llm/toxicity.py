@@ -184,7 +184,8 @@ def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
         .select(F.lower(text_of()).alias("text"), "toxic", F.xxhash64(text_of()).alias("draw"))
         .dropDuplicates(["draw"])
         .orderBy("draw")
-        .limit(rows),
+        .limit(rows)
+        .repartition("draw"),
         "toxicity-sample",
     )
     totals = sample.agg(F.count("*").alias("all"), F.sum("toxic").alias("toxic")).first()
@@ -228,10 +229,16 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     return score(text)
 
 
-def training_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts outside the held-out fifth."""
+def training_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """Labelled texts outside the held-out fifth, at most ``rows`` different ones, drawn by text hash.
+
+    The draw needs ids and hashes only; the texts of the drawn ids are then picked out where they lie.
+    """
     known = labels.select("doc_id", "toxic").where("toxic is not null").distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id").where(~held_out())
+    hashed = docs.where(~held_out()).select("doc_id", F.xxhash64(text_of()).alias("draw"))
+    drawn = hashed.join(known, "doc_id").dropDuplicates(["draw"]).orderBy("draw").limit(rows)
+    drawn = staged(drawn.select("doc_id", "toxic"), "toxicity-draw")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # ``rows`` rows at most
 
 
 def held_out() -> Column:

@@ -56,10 +56,15 @@ class WordTable:
     def _head(self, word: bytes) -> bytes:
         """The word's leading letters in lower case if only punctuation follows, else the word."""
         letters = word.rstrip(_PUNCTUATION)
-        if self.splits and (letters.isalpha() or letters.decode("utf-8", "replace").isalpha()):
+        if self.splits and (letters.isalpha() or self._ends_in_letter(letters.decode("utf-8", "replace"))):
             return letters.lower()
         return word
 
+    @staticmethod
+    def _ends_in_letter(text: str) -> bool:
+        """Whether all are letters, the last one also in lower case: İ leaves a dot that joins what follows."""
+        return text.isalpha() and text.lower()[-1].isalpha()
+
     def learn(self, words: Iterable[bytes]) -> None:
         """Encode those that the table lacks. Call it before looking any of them up."""
         if self.held > TABLE_BYTES:
