@@ -85,7 +85,10 @@ def event_time(text: str | Column = "m.time") -> Column:
 
 
 def reject_reason(topic: str) -> Column:
-    """The first reason a parsed record cannot be decoded, or NULL when it can."""
+    """The first reason a parsed record cannot be decoded, or NULL when it can.
+
+    An object that names a field twice says two things at once and counts as ``bad_json``.
+    """
     value = F.col("value")
     text = F.col("_text")
     m_time = F.col("m.time")

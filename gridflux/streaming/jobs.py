@@ -26,6 +26,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from gridflux.functions.grid import flagged
 from gridflux.operators import quality, sensors
 from gridflux.operators.joins import bounded_broadcast
+from gridflux.session import materialize
 from gridflux.sources import messages, store
 from gridflux.sources.tables import HOURLY_AGGREGATES, SCHEMAS, table_path
 
@@ -145,23 +146,26 @@ def run_generation_ingest(spark: SparkSession, records: str | DataFrame, table:
 DELIVERIES = "topic string, value binary, partition int, offset bigint, timestamp timestamp, digest string, event_date date"
 
 
-def run_delivery_dedup(spark: SparkSession, records: str | DataFrame, out: str, checkpoint: str, days_apart: int = 1) -> list[StreamingQuery]:
-    """Keep one copy of each (topic, value): producer retries repeat the same bytes shortly after.
+def run_delivery_dedup(spark: SparkSession, records: str | DataFrame, out: str, checkpoint: str, days_apart: int | None = None) -> list[StreamingQuery]:
+    """Keep one copy of each (topic, value), however late a producer repeats it.
 
-    Each micro-batch is compared with the digests stored for its dates and ``days_apart`` days
-    around them, so a record that lands late is kept unless it is a copy, nothing is held in
-    stream state, and a replayed micro-batch finds its own rows and adds none."""
+    Each micro-batch is compared with the topics and digests stored before, so a record that lands late is
+    kept unless it is a copy, nothing is held in stream state, and a replayed micro-batch finds its own
+    rows and adds none. Where repeats are known to follow within some days, ``days_apart`` leaves all
+    other date folders closed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        dates = batch.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
         fresh = batch.dropDuplicates(["topic", "digest"])
         if store.path_exists(session, out):
-            near = F.col("event_date").between(
-                F.date_sub(F.lit(dates["first"]).cast("date"), days_apart),
-                F.date_add(F.lit(dates["last"]).cast("date"), days_apart),
-            )
-            known = session.read.schema(DELIVERIES).parquet(out).where(near | F.col("event_date").isNull())
+            known = session.read.schema(DELIVERIES).parquet(out)
+            if days_apart is not None:
+                dates = batch.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+                near = F.col("event_date").between(
+                    F.date_sub(F.lit(dates["first"]).cast("date"), days_apart),
+                    F.date_add(F.lit(dates["last"]).cast("date"), days_apart),
+                )
+                known = known.where(near | F.col("event_date").isNull())
             same = fresh["topic"].eqNullSafe(known["topic"]) & (fresh["digest"] == known["digest"])
             fresh = fresh.join(known, same, "left_anti")
         fresh.write.mode("append").partitionBy("event_date").parquet(out)
@@ -375,6 +379,7 @@ def run_sensor_status(spark: SparkSession, root: str, table: str, quarantine: st
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        batch = materialize(batch)  # used twice below; without this the readings would be aggregated again
         current = store.read_current(spark, table)
         merged = batch if current is None else store.upsert(current, batch, ["sensor_id"], check_keys=False)
         store.publish_version(merged, table)

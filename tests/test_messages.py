@@ -10,6 +10,7 @@ import pytest
 
 from gridflux.plans import messages as plans
 from gridflux.sources import messages
+from gridflux.sources.tables import SCHEMAS
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$")
 NUMERIC = {
@@ -235,3 +236,12 @@ def test_two_objects_in_one_record_are_bad_json(spark):
     got = {r["offset"]: r["reason"] for r in messages.decode(df, messages.SENSOR_TOPIC).collect()}
     assert got == {0: None, 1: "bad_json", 2: "bad_json", 3: None,
                    4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "bad_field", 8: "bad_field"}
+
+
+def test_repeated_field_names_are_bad_json(spark):
+    # Made-up message that gives two values at once.
+    body = b'{"time":"2024-01-01T00:00:00Z","sensor_id":"a","reading_type":"voltage","value":1,"value":2}'
+    known = {"value": body, "topic": messages.SENSOR_TOPIC, "partition": 0, "offset": 1}
+    row = tuple(known.get(name) for name in SCHEMAS["grid_messages"].fieldNames())
+    got = messages.message_rejects(spark.createDataFrame([row], SCHEMAS["grid_messages"])).collect()
+    assert [r["reason"] for r in got] == ["bad_json"]

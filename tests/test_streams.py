@@ -103,3 +103,18 @@ def test_episodes_run_without_a_control_folder(spark, odd, tmp_path):
     base = str(tmp_path)
     jobs.run_alert_episodes(spark, odd, base + "/episodes", base + "/control", base + "/q", base + "/ck")
     assert spark.read.parquet(base + "/episodes").columns == ["sensor_id", "episode_start", "episode_end", "alert_count"]
+
+
+def test_delivery_dedup_finds_copies_weeks_apart(spark, tmp_path):
+    from gridflux.streaming import jobs
+
+    # Made-up records: the same message is sent again three weeks later, next to a new one.
+    schema = SCHEMAS["grid_messages"]
+    source, out, checkpoint = (str(tmp_path / name) for name in ("records", "deduped", "checkpoint"))
+    for day, values in ((1, [b"a"]), (22, [b"a", b"b"])):
+        rows = [
+            (None, value, "t", 0, day * 10 + at, datetime(2024, 1, day, tzinfo=UTC), 0) for at, value in enumerate(values)
+        ]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        jobs.run_delivery_dedup(spark, source, out, checkpoint)
+    assert sorted(bytes(r["value"]) for r in spark.read.parquet(out).collect()) == [b"a", b"b"]
