@@ -1,5 +1,6 @@
 """Layered tables, forecast release, local profiles, wind curves, detector scores and balanced reads."""
 
+import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from zoneinfo import ZoneInfo, available_timezones
@@ -100,3 +101,36 @@ def test_ranges_hold_about_equal_numbers_of_rows(spark, sf001):
         [datetime.min.replace(tzinfo=UTC), *cuts], [*cuts, datetime.max.replace(tzinfo=UTC)], strict=True
     )]
     assert sum(sizes) == len(hours) and max(sizes) <= 2 * len(hours) / 8
+
+
+def test_wind_peers_are_all_other_stations(spark):
+    rng = random.Random(7)
+    stations = [
+        {"station_id": f"s{i}", "station_type": " Wind ", "capacity_mw": 10.0 * (i + 1), "region": f"r{i % 3}"} for i in range(6)
+    ]
+    stations += [{"station_id": "h", "station_type": "hydro", "capacity_mw": 5.0, "region": "r0"}]
+    winds = {(f"r{r}", h): rng.choice([3.0, 12.0, 19.9, 20.0, None]) for r in range(3) for h in range(0, 48, 4)}
+    observed = [(1, START + h * HOUR, region, wind) for (region, h), wind in winds.items()]
+    observations = spark.createDataFrame(observed, "payload_id long, time timestamp, region string, wind_kph double")
+    samples = [(f"s{rng.randrange(6)}", rng.randrange(60), rng.uniform(-1, 10)) for _ in range(300)] + [("h", 1, 1.0)]
+    generation = [{"time": START + h * HOUR, "station_id": s, "generation_mw": mw} for s, h, mw in samples]
+
+    shares: dict = {}
+    for station, hour, mw in samples:
+        if station != "h":
+            at = int(station[1:])
+            wind = winds.get((f"r{at % 3}", hour // 4 * 4)) if hour < 48 else None
+            if 48 <= hour <= 50:
+                wind = winds[f"r{at % 3}", 44]  # up to six hours old
+            if wind is not None:
+                shares.setdefault((station, wind // 10 * 10), []).append(mw / (10.0 * (at + 1)))
+    want = {}
+    for (station, band), own in shares.items():
+        peers = [x for (other, b), values in shares.items() if b == band and other != station for x in values]
+        want[station, band] = (len(own), sum(own) / len(own), sum(peers) / len(peers) if peers else None)
+    curve = energy.wind_output_by_speed(
+        table(spark, "power_generation", generation), table(spark, "grid_stations", stations), observations
+    )
+    got = {(r["station_id"], r["band_kph"]): tuple(r)[2:] for r in curve.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key]) for key in want)
