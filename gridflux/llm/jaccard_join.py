@@ -5,9 +5,11 @@ most the sum of the coordinate minima of their points, so an R-tree whose boxes
 coordinates finds the possible partners of a text, and only those are compared shingle by shingle.
 
 Points that can meet are brought together by their rarest shingles: of two texts that share three
-quarters, each has a shared one among its rarest quarter. Which shingles count as rare is estimated on a
-sample; it decides how much work there is, never which links are found. Equal sets are one point, and a
-large cluster is cut into tiles that are searched pair by pair, so no task holds an unbounded group.
+quarters, each has a shared one among its rarest quarter, and longer texts share many of them. Texts are
+first linked with the first text of their lists, which settles most lists; only the others give pairs.
+Which shingles count as rare is estimated on a sample; it decides how much work there is, never which
+links are found. Equal sets are one point, and a large cluster is cut into tiles that are searched pair
+by pair, so no task holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -42,6 +44,15 @@ def _least_overlap(a, b):
     return -(-3 * (a + b) // 7)
 
 
+def _shared_keys(a, b):
+    """Keys that similar sets of sizes ``a`` and ``b`` share at least.
+
+    Keys are a set's first shingles in one order for all sets. At most ``a`` less the overlap of them
+    belong to one set alone, so the rest of the shorter list of keys is shared.
+    """
+    return _least_overlap(a, b) + 1 - -(-3 * np.maximum(a, b) // 4)
+
+
 def _point(shingles: np.ndarray) -> np.ndarray:
     """Shingles per group: about eight in each group, in a power of two of groups."""
     groups = min(max(GROUPS, 1 << (len(shingles) // 8).bit_length()), MOST_GROUPS)
@@ -190,48 +201,99 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
 
+def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Posting lists in (key, set_id) order -> their members, each with the first of its list.
+
+    Lists of one text are left out. Only one member is held back, so a list may have any length.
+    """
+    last = np.zeros((3, 0), np.int64)  # key, member and size read last, as its list may still go on
+    first, open_list = None, False  # first member of that list, and whether it has been passed on
+    for batch in batches:
+        keys = np.r_[last[0], batch.column("key").to_numpy()]
+        ids = np.r_[last[1], batch.column("set_id").to_numpy()]
+        sizes = np.r_[last[2], batch.column("n_shingles").to_numpy()]
+        begins = np.r_[True, keys[1:] != keys[:-1]]
+        firsts = ids[np.flatnonzero(begins)]
+        if open_list:
+            firsts[0] = first
+        least = firsts[np.cumsum(begins) - 1]
+        shared = ~begins | np.r_[~begins[1:], False]
+        shared[0] |= open_list
+        last, first = np.array([keys[-1:], ids[-1:], sizes[-1:]]), least[-1]
+        open_list = bool(shared[-1])
+        yield _record(_MEMBER, [column[:-1][shared[:-1]] for column in (keys, ids, sizes, least)])
+    if open_list:
+        yield _record(_MEMBER, [*last, np.array([first])])
+
+
+_MEMBER = ["key", "set_id", "n_shingles", "least"]
+_EDGE = ["u", "v", "need", "weight", "long"]
+
+
+def _record(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
+
+
 def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Posting lists in key order -> pairs (u, v) of short ones, (member, key) of long ones."""
-    key, members = None, []
+    """Posting lists in (key, set_id) order -> pairs (u, v) of short ones, (member, key) of long ones.
 
-    def closed() -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(members, np.int64)
+    A pair has the number of keys that it needs and how many this list stands for. Members with the same
+    ``root`` are connected already, and those of too different sizes cannot be similar.
+    """
+    key, weight = None, 0
+    held = np.zeros((3, 0), np.int64)  # members, roots and sizes of a list that is still short
+
+    def pairs() -> list[np.ndarray]:
+        ids, roots, sizes = held
         a, b = np.triu_indices(len(ids), 1)
-        return ids[a], ids[b]
+        fits = (roots[a] != roots[b]) & (
+            _least_overlap(sizes[a], sizes[b]) <= np.minimum(sizes[a], sizes[b])
+        )
+        a, b = a[fits], b[fits]
+        need = _shared_keys(sizes[a], sizes[b])
+        return [ids[a], ids[b], need, np.full(len(a), weight), np.zeros(len(a), bool)]
 
     for batch in batches:
-        keys = batch.column("key").to_numpy()
-        ids = batch.column("set_id").to_numpy()
+        keys, weights = batch.column("key").to_numpy(), batch.column("weight").to_numpy()
+        rows = np.array([batch.column(name).to_numpy() for name in ("set_id", "root", "n_shingles")])
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        ends = np.r_[starts[1:], len(keys)]
-        u, v, long = [], [], []
-
-        def pairs():
-            a, b = closed()
-            u.append(a), v.append(b), long.append(np.zeros(len(a), bool))
-
-        # a list of one text meets nobody, unless it may go on in the batch before or after
-        listed = (ends - starts > 1) | (starts == 0) | (ends == len(keys))
-        for start, end in zip(starts[listed].tolist(), ends[listed].tolist(), strict=True):
+        found = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True):
             if keys[start] != key:
-                if 1 < len(members) <= SHORT_LIST:
-                    pairs()
-                key, members = keys[start], []
-            run = ids[start:end]
-            if len(members) <= SHORT_LIST:
-                members += run.tolist()
-                run = np.array(members, np.int64)
-            if len(members) > SHORT_LIST:
-                u.append(run), v.append(np.full(len(run), key)), long.append(np.ones(len(run), bool))
-        if u:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (u, v, long)], ["u", "v", "long"]
-            )
-    if 1 < len(members) <= SHORT_LIST:
-        a, b = closed()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(a), pa.array(b), pa.array(np.zeros(len(a), bool))], ["u", "v", "long"]
+                if held.shape[1] <= SHORT_LIST:
+                    found.append(pairs())
+                key, weight, held = keys[start], weights[start], held[:, :0]
+            run = rows[:, start:end]
+            if held.shape[1] <= SHORT_LIST:
+                held = run = np.concatenate([held, run], axis=1)
+            if held.shape[1] > SHORT_LIST:
+                n = run.shape[1]
+                none = np.zeros(n, np.int64)
+                found.append([run[0], np.full(n, key), none, none, np.ones(n, bool)])
+        if found:
+            yield _record(_EDGE, list(map(np.concatenate, zip(*found, strict=True))))
+    if held.shape[1] <= SHORT_LIST:
+        yield _record(_EDGE, pairs())
+
+
+def _unsettled(lists: DataFrame, near: DataFrame) -> DataFrame:
+    """Posting lists (key, set_id) whose members ``near`` (node, root) does not connect, with root.
+
+    Of lists with the same members one is kept, with their number as its weight.
+    """
+    rooted = lists.join(near.toDF("set_id", "root"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id")
+    )
+    kept = (
+        rooted.groupBy("key").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("set_id")).alias("a"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("b"),
         )
+        .where("low <> high").groupBy("n", "a", "b").agg(
+            F.min("key").alias("key"), F.count("*").alias("weight")
+        )
+    )
+    return rooted.join(kept.select("key", "weight"), "key")
 
 
 def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -355,15 +417,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     profiles = _profiles(docs)
     distinct = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
-    lists = distinct.select(F.explode("keys").alias("key"), "set_id")
+    points = profiles.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"])
+    lists = staged(
+        distinct.select(F.explode("keys").alias("key"), "set_id", "n_shingles")
+        .repartition("key").sortWithinPartitions("key", "set_id")
+        .mapInArrow(_shared_lists, "key long, set_id long, n_shingles long, least long"),
+        "shared-shingles",
+    )
+    # most copies are connected through the first text of their lists, before any pairs are made
+    stars = (
+        lists.where("set_id <> least").groupBy("set_id", "least", "n_shingles").count()
+        .where("10 * count >= n_shingles").selectExpr("set_id u", "least v")
+    )
+    close = staged(_within_bound(stars, points), "close-to-first")
     edges = staged(
-        lists.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_lists_to_edges, "u long, v long, long boolean").distinct(),
+        _unsettled(lists.drop("least"), components(close))
+        .repartition("key").sortWithinPartitions("key", "set_id")
+        .mapInArrow(_lists_to_edges, "u long, v long, need long, weight long, long boolean")
+        .groupBy("u", "v", "need", "long").agg(F.sum("weight").alias("shared"))
+        .where("shared >= need").select("u", "v", "long"),
         "possible-pairs",
     )
-    points = profiles.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"])
     members = edges.where("long").select(F.col("u").alias("set_id"), F.col("v").alias("root"))
-    possible = _within_bound(edges.where("not long").select("u", "v"), points).union(
+    possible = close.union(_within_bound(edges.where("not long").select("u", "v"), points)).union(
         _within_long_lists(members, points)
     )
     near = components(possible)
