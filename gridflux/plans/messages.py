@@ -70,3 +70,8 @@ WHERE CASE topic WHEN 'grid.sensor.readings' THEN timestamp >= TIMESTAMPTZ '2024
                  WHEN 'grid.alerts' THEN timestamp >= TIMESTAMPTZ '2023-12-30 00:00:00+00'
                  ELSE true END
 """
+
+
+def message_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that the messages of each topic really carry."""
+    return messages.field_types(_records(spark, root))

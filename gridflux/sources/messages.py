@@ -7,7 +7,7 @@ reads them from files or from a Kafka source, batch or streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -256,3 +256,34 @@ def retention_filter(records: DataFrame, as_of, retention_days: dict[str, int] |
         ttl = (F.when(F.col("topic") == t, F.lit(d)) if ttl is None else ttl.when(F.col("topic") == t, F.lit(d)))
     cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(ttl)
     return records.where(ttl.isNull() | (F.col("timestamp") >= cutoff))
+
+
+def field_types(records: DataFrame) -> DataFrame:
+    """Which top-level fields and JSON types the messages of each topic carry, how often, and since when.
+
+    Only records holding exactly one JSON object count; one that names a field twice is left out.
+    """
+    text = F.col("value").cast(StringType())
+    # as a field of an object, only exactly one value parses
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    message = F.when(
+        F.is_valid_utf8(text) & (F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))),
+        F.try_variant_get(F.try_parse_json(wrapped), "$.v", "variant"),
+    )
+    parsed = records.select("topic", "timestamp", message.alias("message")).where(
+        F.schema_of_variant("message").startswith("OBJECT")
+    )
+    fields = parsed.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("message").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (
+        F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .when(kind == "VOID", "null").otherwise("number")
+    )
+    counted = fields.groupBy("topic", F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("messages"),  # each message has one first field
+    )
+    used = F.sum("messages").over(Window.partitionBy("topic"))
+    return counted.withColumn("share", F.col("records") / used).where("field is not null").select(
+        "topic", "field", "json_type", "records", "share", "first_seen", "last_seen"
+    )
