@@ -40,7 +40,7 @@ def grid_daily_report(spark: SparkSession, root: str, first: date = FIRST_DAY, l
         report = report.join(part, "day", "left")
     report = report.fillna(0, ["outages_started", "anomalous_readings"])
     path = run_dir(spark, "grid_daily_report") + "/grid_daily_report"
-    report.coalesce(1).write.parquet(path)  # one row per day
+    store.one_file(report).write.parquet(path)  # one row per day
     return store.read_written(spark, path, report.schema)
 
 

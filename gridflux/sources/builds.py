@@ -53,7 +53,7 @@ def publish_build(
         folder = f"{build}/{table.layer}/{table.name}"
         store.write_partitioned(table.rows, folder, table.time_col, table.cluster_by, mode="error")
         counts.append(_counted(spark, folder, table))
-    reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(f"{build}/manifest")
+    store.one_file(reduce(DataFrame.unionByName, counts)).write.parquet(f"{build}/manifest")
     return store.read_written(spark, f"{build}/manifest", MANIFEST)
 
 

@@ -55,7 +55,7 @@ def run_quality_checks(
     spark = readings.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.publish_version(report(batch, first, last).coalesce(1), table)
+        store.publish_version(store.one_file(report(batch, first, last)), table)
 
     query = (
         slot_counts(readings).writeStream.outputMode("complete").foreachBatch(write)
@@ -64,5 +64,5 @@ def run_quality_checks(
     query.awaitTermination()
     if store.current_version(spark, table) is None:  # nothing has landed yet
         nothing = spark.createDataFrame([], "slot timestamp, check_0 long, check_1 long")
-        store.publish_version(report(nothing, first, last).coalesce(1), table)
+        store.publish_version(store.one_file(report(nothing, first, last)), table)
     return store.read_current(spark, table)

@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from gridflux.plans import streams
-from gridflux.sources import messages
+from gridflux.sources import messages, store
 from gridflux.sources.tables import SCHEMAS, scan_table
 from gridflux.streaming import checks, jobs
 
@@ -50,6 +50,19 @@ def test_counts_do_not_depend_on_the_cut(spark, tmp_path):
     assert len(got) == 18
 
 
+def test_report_is_joined_in_many_tasks(spark, odd, monkeypatch):
+    """Only the finished rows may meet in one task, not the sort buffers of all parts of the join."""
+    plans, publish = [], store.publish_version
+
+    def watched(df, table):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0])
+        return publish(df, table)
+
+    monkeypatch.setattr(store, "publish_version", watched)
+    assert streams.stream_quality_checks(spark, odd).count() == 5376
+    assert plans and set(plans) == {"Repartition 1, true"}
+
+
 def test_restart_publishes_each_sample_once(spark, odd, tmp_path):
     samples = scan_table(spark, odd, "power_generation").limit(40).collect()
     stations = scan_table(spark, odd, "grid_stations")
