@@ -9,24 +9,28 @@ after any word sum to one.
 Pair counts live in parts by the hash of the first word; those of very frequent first words are spread
 over all parts. Documents send their pairs to the parts and get back sums of logarithms. Pairs travel as
 sorted, compressed blocks, a few bytes each.
+
+Texts are split into words once. Counting and scoring read the tokens from compressed blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridflux.llm.corpus import byte_chunks, staged, table
-from gridflux.llm.shingles import WordHashes, mixed
+from gridflux.llm.shingles import mixed
 
 #: Counts above this are reliable and stay as they are.
 RELIABLE = 5
@@ -34,8 +38,8 @@ RELIABLE = 5
 FREQUENT_SHARE = 0.001
 #: The closing token of a text, which is also the context of the next text's first word.
 END = np.uint64(0)
-#: Bytes of text whose pairs are looked up together.
-ASKED_BYTES = 8 << 20
+#: Bytes of text in a block of tokens, and blocks whose counts are added up before they travel.
+BLOCK_BYTES, SUMMED_BLOCKS = 8 << 20, 3
 _WORD_BITS = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
 
@@ -91,10 +95,6 @@ class Vocabulary:
     def end(self) -> int:
         return int(self.ids_of(np.array([END]))[0])
 
-    @cached_property
-    def ids(self) -> _WordIds:
-        return _WordIds(self)
-
     def __getstate__(self) -> dict:
         return {"hashes": self.hashes, "counts": self.counts}
 
@@ -102,36 +102,89 @@ class Vocabulary:
         self.__init__(**state)
 
 
-class _WordIds(WordHashes):
-    """Word -> id in a vocabulary, looked up once per distinct word."""
+@dataclass
+class Tokens:
+    """One block: distinct token hashes in order, the place of each text's tokens among them, and where
+    each text starts. A closing token ends every text."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
+    hashes: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Tokens:
+        lower = pc.ascii_lower(pa.array(texts, pa.binary()).view(pa.string()))
+        split = pc.ascii_split_whitespace(lower)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        found = coded.indices.to_numpy()
+        blank = np.fromiter(map(len, words), np.int64, len(words)) == 0  # before or after white space
+        real = ~blank[found]
+        ends = np.r_[0, np.cumsum(real)][split.offsets.to_numpy()[1:]] + np.arange(1, len(texts) + 1)
+        places = np.zeros(ends[-1], np.uint32)
+        inside = np.ones(len(places), bool)
+        inside[ends - 1] = False
+        places[inside] = found[real] + 1
+        hashes = np.fromiter(chain([int(END)], map(xxh3_64_intdigest, words)), np.uint64, len(words) + 1)
+        hashes[1:][blank] = END  # so that every hash has a token
+        hashes, order = np.unique(hashes, return_inverse=True)
+        return cls(hashes, order.astype(np.uint32)[places], np.r_[0, ends[:-1]])
+
+    def ids(self, vocabulary: Vocabulary) -> np.ndarray:
+        return vocabulary.ids_of(self.hashes)[self.places]
+
+
+def tokenize(docs: DataFrame) -> DataFrame:
+    """Blocks of ``Tokens`` of all ``docs`` (doc_id, row, text), with each text's doc_id and row."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in byte_chunks(batch, size=BLOCK_BYTES):
+                tokens = Tokens.of(texts)
+                own = batch.slice(first, len(texts))
+                columns = [
+                    pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays([own.column(name)]))
+                    for name in ("doc_id", "row")
+                ]
+                packed = [pa.array([_packed(a)]) for a in (tokens.hashes, tokens.places, tokens.starts)]
+                yield pa.RecordBatch.from_arrays([*columns, *packed], ["doc_id", "row", *_TOKENS])
 
-    def numbers(self, words: list[bytes]) -> list[int]:
-        return self.vocabulary.ids_of(np.array(super().numbers(words), np.uint64)).tolist()
+    schema = "doc_id array<bigint>, row array<bigint>, hashes binary, places binary, starts binary"
+    return staged(docs.select("doc_id", "row", "text").mapInArrow(split, schema), "tokens")
 
 
-def fit_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count every token of ``docs`` (text), closing tokens included.
+_TOKENS = ["hashes", "places", "starts"]
+
+
+def _tokens(batch: pa.RecordBatch) -> Iterator[Tokens]:
+    for hashes, places, starts in zip(*map(batch.column, _TOKENS), strict=True):
+        yield Tokens(
+            _unpacked(hashes.as_py(), np.uint64), _unpacked(places.as_py(), np.uint32),
+            _unpacked(starts.as_py(), np.int64),
+        )
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same blocks, ``SUMMED_BLOCKS`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SUMMED_BLOCKS):
+            yield batch.slice(at, SUMMED_BLOCKS)
+
+
+def fit_vocabulary(tokens: DataFrame) -> Vocabulary:
+    """Count every token of the blocks ``tokens``, closing tokens included.
 
     The vocabulary is held by the driver and each worker, at 12 bytes a distinct word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [(np.array([END]), np.array([batch.num_rows]))] if batch.num_rows else []
-            for _, texts in byte_chunks(batch):
-                own = np.concatenate([np.empty(0, np.uint64), *hashes.of(texts)])
-                found.append(np.unique(own, return_counts=True))
-            words, counts = _summed(found)
+        for batch in _few(batches):
+            words, counts = _summed([(own.hashes, np.bincount(own.places)) for own in _tokens(batch)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"]
             )
 
-    counted = docs.select("text").mapInArrow(count, "word long, n long")
+    counted = tokens.select(_TOKENS).mapInArrow(count, "word long, n long")
     found = counted.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     words = found["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
@@ -173,23 +226,19 @@ class PairParts:
         order = np.argsort(pairs)
         pairs = pairs[order]
         first = pairs >> _WORD_BITS
-        spread = np.isin(first, self.frequent)
-        part = mixed(np.where(spread, pairs, first)) % np.uint64(self.parts)
-        by_part = np.argsort(part.astype(np.int32), kind="stable")
+        own = first.copy()
+        begin = np.searchsorted(first, self.frequent)
+        for start, end in zip(begin, np.searchsorted(first, self.frequent, side="right"), strict=True):
+            own[start:end] = pairs[start:end]
+        part = mixed(own) % np.uint64(self.parts)
+        by_part = np.argsort(part.astype(np.min_scalar_type(self.parts)), kind="stable")
         return order[by_part], part[by_part].astype(np.int64)
 
 
-def _pairs(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of all texts in order, and the number of each text."""
-    tokens = vocabulary.ids.of(texts)
-    lengths = np.array([len(t) + 1 for t in tokens])
-    ends = np.cumsum(lengths) - 1
-    second = np.full(lengths.sum(), vocabulary.end, np.uint64)
-    inside = np.ones(len(second), bool)
-    inside[ends] = False
-    second[inside] = np.concatenate(tokens)
-    first = np.roll(second, 1)  # the closing token before a text is its context
-    return (first << _WORD_BITS) | second, np.repeat(np.arange(len(texts)), lengths)
+def _pairs(vocabulary: Vocabulary, tokens: Tokens) -> np.ndarray:
+    """Pairs of ids of all texts in order; the closing token before a text is its context."""
+    second = tokens.ids(vocabulary).astype(np.uint64)
+    return (np.roll(second, 1) << _WORD_BITS) | second
 
 
 def _blocks(part: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -209,35 +258,37 @@ class KatzModel:
     backoff: dict[int, float]  # of the frequent first words
     spent: np.ndarray  # frequent first words whose counts were all reliable
 
-    def probabilities(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        """P(second | first) of ``asked`` pairs from one part's sorted ``pairs`` and their counts."""
+    def part(self, pairs: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """P(second | first) of pairs of one part, given its sorted ``pairs`` and their counts."""
         vocabulary = self.vocabulary.value
-        first, starts = np.unique(pairs >> _WORD_BITS, return_index=True)
-        left, unseen, total = np.ones(0), np.ones(0), np.ones(0)
+        weights = np.ones(len(vocabulary.alone))
         if len(pairs):
+            first, starts, each = np.unique(pairs >> _WORD_BITS, return_index=True, return_counts=True)
             kept = self.discount[np.minimum(counts, RELIABLE + 1)] * counts
             alone = vocabulary.alone[(pairs & _LOW).astype(np.int64)]
             total = vocabulary.seen[first.astype(np.int64)].astype(float)
             left = total - np.add.reduceat(kept, starts)
-            unseen = 1 - np.add.reduceat(alone, starts)
-        weight = _backoff(left, total, unseen)
-        own = asked >> _WORD_BITS
-        known = np.minimum(np.searchsorted(first, own), max(0, len(first) - 1))
-        weights = np.ones(len(asked))
-        if len(first):
-            weights = np.where(first[known] == own, weight[known], 1.0)
-        for word, value in self.backoff.items():
-            weights[own == np.uint64(word)] = value
-        found = weights * vocabulary.alone[(asked & _LOW).astype(np.int64)]
-        if len(pairs):
-            at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
-            hit = pairs[at] == asked
-            size = vocabulary.seen[own[hit].astype(np.int64)].astype(float)
+            weights[first.astype(np.int64)] = _backoff(left, total, 1 - np.add.reduceat(alone, starts))
             # what one part holds of a frequent word says nothing about the word as a whole
-            spent = np.setdiff1d(first[left < 1e-9], self.layout.frequent)
-            nothing_left = np.isin(own[hit], np.concatenate([spent, self.spent]))
-            found[hit] = kept[at[hit]] / (size + nothing_left)
-        return found
+            spent = (left < 1e-9) & ~np.isin(first, self.layout.frequent) | np.isin(first, self.spent)
+            known = kept / np.repeat(total + spent, each)
+        for word, value in self.backoff.items():
+            weights[word] = value
+
+        def probabilities(asked: np.ndarray) -> np.ndarray:
+            found = weights[(asked >> _WORD_BITS).astype(np.int64)]
+            found *= vocabulary.alone[(asked & _LOW).astype(np.int64)]
+            if len(pairs):
+                at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
+                hit = pairs[at] == asked
+                found[hit] = known[at[hit]]
+            return found
+
+        return probabilities
+
+    def probabilities(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """P(second | first) of ``asked`` pairs from one part's sorted ``pairs`` and their counts."""
+        return self.part(pairs, counts)(asked)
 
 
 def _backoff(left, total, unseen):
@@ -251,19 +302,22 @@ def _backoff(left, total, unseen):
 
 def fit_katz(docs: DataFrame) -> KatzModel:
     """Train on all of ``docs`` (text). Null texts count as empty, repeated rows as often as they come."""
-    spark = docs.sparkSession
-    vocabulary = fit_vocabulary(docs)
+    none = F.lit(None).cast("long")
+    return fit_tokens(tokenize(docs.select(none.alias("doc_id"), none.alias("row"), "text")))
+
+
+def fit_tokens(tokens: DataFrame) -> KatzModel:
+    """Train on all texts of the blocks ``tokens``."""
+    spark = tokens.sparkSession
+    vocabulary = fit_vocabulary(tokens)
     shared = spark.sparkContext.broadcast(vocabulary)
     frequent = np.flatnonzero(vocabulary.seen > FREQUENT_SHARE * vocabulary.total).astype(np.uint64)
     layout = PairParts(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            pairs, counts = _summed(
-                [np.unique(_pairs(shared.value, own)[0], return_counts=True) for _, own in byte_chunks(batch)]
-            )
+        for batch in _few(batches):
+            found = np.concatenate([_pairs(shared.value, own) for own in _tokens(batch)])
+            pairs, counts = np.unique(found, return_counts=True)
             order, part = layout.sorted_by_part(pairs)
             rows = [
                 (p, _packed(pairs[order[at]]), _packed(counts[order[at]]))
@@ -282,7 +336,7 @@ def fit_katz(docs: DataFrame) -> KatzModel:
         )
 
     schema = "part long, pairs binary, counts binary"
-    merged = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInPandas(merge, schema)
+    merged = tokens.select(_TOKENS).mapInArrow(count, schema).groupBy("part").applyInPandas(merge, schema)
     pairs = staged(merged, "pair-counts")
 
     def figures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -318,19 +372,22 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     ``row`` is a unique long that grows along each partition. A null or empty text is its closing token alone.
     """
+    return score_tokens(tokenize(docs.select(F.col("row").alias("doc_id"), "row", "text")), model)
+
+
+def score_tokens(tokens: DataFrame, model: KatzModel) -> DataFrame:
+    """Log10 probability of every text of the blocks ``tokens``: row, score."""
     shared, layout = model.vocabulary, model.layout
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, own in byte_chunks(batch, size=ASKED_BYTES):
-                pairs, text = _pairs(shared.value, own)
-                order, part = layout.sorted_by_part(pairs)
-                first = batch.column("row")[start].as_py()
-                numbers = batch.column("row").to_numpy()[start + text[order]] - first
-                rows = [
-                    (p, first, _packed(pairs[order[at]]), _packed(numbers[at]))
-                    for p, at in _blocks(part)
-                ]
+            for own, numbers in zip(_tokens(batch), batch.column("row"), strict=True):
+                order, part = layout.sorted_by_part(pairs := _pairs(shared.value, own))
+                numbers = numbers.values.to_numpy()
+                first = int(numbers[0])
+                numbers = np.repeat(numbers - first, np.diff(own.starts, append=len(pairs)))[order]
+                pairs = pairs[order]
+                rows = [(p, first, _packed(pairs[at]), _packed(numbers[at])) for p, at in _blocks(part)]
                 columns = list(map(pa.array, zip(*rows, strict=True)))
                 yield pa.RecordBatch.from_arrays(columns, ["part", "batch", "pairs", "rows"])
 
@@ -341,9 +398,10 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         if len(known):
             pairs = _unpacked(known["pairs"].iloc[0], np.uint64)
             counts = _unpacked(known["counts"].iloc[0], np.int64)
+        probabilities = light.part(pairs, counts)
         sums = []
         for data, numbers in zip(asked["pairs"], asked["rows"], strict=True):
-            own = light.probabilities(pairs, counts, _unpacked(data, np.uint64))
+            own = probabilities(_unpacked(data, np.uint64))
             rows, at = np.unique(_unpacked(numbers, np.int64), return_inverse=True)
             sums.append((_packed(rows), np.bincount(at, np.log10(own)).tobytes()))
         answered = pd.DataFrame(sums, columns=["rows", "sums"])
@@ -355,7 +413,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         own, at = np.unique(rows, return_inverse=True)
         return pd.DataFrame({"row": key[0] + own, "score": np.bincount(at, sums)})
 
-    asked = docs.select("row", "text").mapInArrow(
+    asked = tokens.select("row", *_TOKENS).mapInArrow(
         ask, "part long, batch long, pairs binary, rows binary"
     )
     return (
@@ -365,7 +423,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     )
 
 
-def _unigram_figures(docs: DataFrame, vocabulary: object, smoothing: float = 0.1) -> DataFrame:
+def _unigram_figures(tokens: DataFrame, vocabulary: object, smoothing: float = 0.1) -> DataFrame:
     """doc_id, row, n_tokens, n_known, train_tokens and base_score, the additive unigram model."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,25 +431,23 @@ def _unigram_figures(docs: DataFrame, vocabulary: object, smoothing: float = 0.1
         size = known.total + smoothing * (len(known.counts) + 1)
         value = np.log10((known.seen + smoothing) / size)
         for batch in batches:
-            figures = []
-            for _, texts in byte_chunks(batch):
-                for own in known.ids.of(texts):
-                    ids = np.append(own.astype(np.int64), known.end)
-                    figures.append((len(ids), np.count_nonzero(ids), value[ids].sum()))
-            tokens, seen, base = zip(*figures, strict=True) if figures else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), batch.column("row"),
-                    pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()),
-                    pa.array([known.total] * len(tokens), pa.int64()), pa.array(base, pa.float64()),
-                ],
-                ["doc_id", "row", "n_tokens", "n_known", "train_tokens", "base_score"],
-            )
+            for at, own in enumerate(_tokens(batch)):
+                ids = own.ids(known)
+                lengths = np.diff(own.starts, append=len(ids))
+                seen = np.add.reduceat((ids > 0).astype(np.int64), own.starts)
+                base = np.add.reduceat(value[ids], own.starts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id")[at].values, batch.column("row")[at].values, pa.array(lengths),
+                        pa.array(seen), pa.array(np.full(len(lengths), known.total)), pa.array(base),
+                    ],
+                    ["doc_id", "row", "n_tokens", "n_known", "train_tokens", "base_score"],
+                )
 
     schema = (
         "doc_id long, row long, n_tokens long, n_known long, train_tokens long, base_score double"
     )
-    return docs.select("doc_id", "row", "text").mapInArrow(measure, schema)
+    return tokens.mapInArrow(measure, schema)
 
 
 def held_out():
@@ -402,10 +458,12 @@ def held_out():
 def scored_documents(spark: SparkSession, data_root: str) -> DataFrame:
     """Log10 probability of every document under a model of nine documents in ten."""
     docs = table(spark, data_root, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    model = fit_katz(docs.where(~held_out()))
     rows = docs.withColumn("row", F.monotonically_increasing_id())
-    figures = _unigram_figures(rows, model.vocabulary)
-    return figures.join(score_texts(rows, model), "row").select(
+    training = tokenize(rows.where(~held_out()))
+    model = fit_tokens(training)
+    tokens = training.union(tokenize(rows.where(held_out())))
+    figures = _unigram_figures(tokens, model.vocabulary)
+    return figures.join(score_tokens(tokens, model), "row").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score",
     )

@@ -76,3 +76,19 @@ def test_training_draw_keeps_to_its_bound(spark):
     drawn = toxicity.training_labels(docs, labels, 10).collect()
     assert len(drawn) == len({row["text"] for row in drawn}) == 10
     assert all(row["doc_id"] % 2 == 0 for row in drawn)
+
+
+def test_scoring_reads_the_tokens_that_training_made(spark):
+    """Texts are split into words once: nothing after ``tokenize`` reads them again."""
+    texts = ["The cat\x0bsat ", None, "", " \n", "the CAT\x1fsat É é", "the cat sat on the mat"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string").selectExpr("row doc_id", "*")
+    tokens = language_model.tokenize(rows)
+    model = language_model.fit_tokens(tokens)
+    scores = language_model.score_tokens(tokens, model)
+    assert "text" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    got, again = (dict(map(tuple, df.collect())) for df in (scores, language_model.score_texts(rows, model)))
+    assert got == pytest.approx(again) and got.keys() == set(range(6))
+    assert got[1] == got[2] == got[3]
+    own = language_model.Tokens.of([(text or "").encode() for text in texts])
+    assert np.diff(own.starts, append=len(own.places)).tolist() == [4, 1, 1, 1, 5, 7]
+    assert np.bincount(own.places, minlength=len(own.hashes)).all()
