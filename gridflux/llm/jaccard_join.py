@@ -7,9 +7,9 @@ coordinates finds the possible partners of a text, and only those are compared s
 Points that can meet are brought together by their rarest shingles: of two texts that share three
 quarters, each has a shared one among its rarest quarter, and longer texts share many of them. Texts are
 first linked with the first text of their lists, which settles most lists; only the others give pairs.
-Which shingles count as rare is estimated on a sample; it decides how much work there is, never which
-links are found. Equal sets are one point, and a large cluster is cut into tiles that are searched pair
-by pair, so no task holds an unbounded group.
+Which shingles are rare is counted over all texts, in counters that several shingles share; it decides
+how much work there is, never which links are found. Equal sets are one point, and a large cluster is cut
+into tiles that are searched pair by pair, so no task holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from gridflux.operators.joins import bounded_broadcast
 
 #: Groups of a point at least and at most. Long texts get more, since crowded groups all look alike.
 GROUPS, MOST_GROUPS = 128, 4096
-#: Documents on which frequent shingles are estimated, and how often such a shingle occurs there.
-SAMPLE_ROWS, FREQUENT = 5_000, 4
-#: Posting lists up to this length give pairs; longer ones get trees of their own.
+#: Counters of how many texts hold a shingle (a power of two), and how many of them travel as one row.
+COUNTERS, BLOCK = 1 << 22, 1 << 10
+#: Posting lists up to this length give pairs; longer ones are searched with trees.
 SHORT_LIST = 64
 #: Numbers held for one side of a tile: a text's shingles, and its point with its share of the tree.
 TILE, POINT_COST = 4_000_000, 2 * GROUPS
@@ -134,46 +134,56 @@ def joined(
     return links
 
 
-def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that are frequent in a sample, and how often they occur there.
+def _shingle_counts(docs: DataFrame) -> np.ndarray:
+    """Texts that hold a shingle of each counter, over all rows of ``docs``.
 
-    At most ``SAMPLE_ROWS`` texts' shingles divided by ``FREQUENT``, whatever the corpus size.
+    Shingles share ``COUNTERS`` counters by hash, so the result has one size for any corpus.
     """
-    total = docs.count()
-    if not total:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    def packed(at: int, counts: np.ndarray) -> tuple[int, bytes]:
+        return at, counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+    def rows(blocks: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        at, counts = zip(*blocks, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(counts, pa.binary())], ["at", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, texts in byte_chunks(batch):
-                found = np.concatenate(list(map(shingle_set, hashes.of(texts))))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
-
-    counts = (
-        docs.select("text").distinct().sample(fraction=min(1.0, SAMPLE_ROWS / total), seed=5)
-        if total <= SAMPLE_ROWS
-        else docs.select("text").sample(fraction=SAMPLE_ROWS / total, seed=5).distinct()
-    ).mapInArrow(explode, "shingle long").groupBy("shingle").count().where(f"count >= {FREQUENT}")
-    found = counts.toPandas()
-    order = np.argsort(found["shingle"].to_numpy().view(np.uint64))
-    return (
-        found["shingle"].to_numpy().view(np.uint64)[order],
-        found["count"].to_numpy()[order],
-    )
+                for shingles in map(shingle_set, hashes.of(texts)):
+                    counts[_counter(shingles)] += np.uint32(1)
+        if counts.any():
+            yield rows([packed(at, own) for at, own in enumerate(counts.reshape(-1, BLOCK))])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                total = totals.setdefault(at, np.zeros(BLOCK, np.uint64))
+                total += np.frombuffer(part, f"u{len(part) // BLOCK}")
+        if totals:
+            yield rows([packed(at, total) for at, total in totals.items()])
+
+    schema = "at int, counts binary"
+    totals = docs.select("text").mapInArrow(count, schema).repartition("at").mapInArrow(add, schema)
+    counts = np.zeros((COUNTERS // BLOCK, BLOCK), np.float32)  # only their order matters
+    for at, total in totals.collect():  # one row per block
+        counts[at] = np.frombuffer(total, f"u{len(total) // BLOCK}")
+    return counts.ravel()
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets), point and the rarest quarter as keys."""
-    frequent, counts = _frequent(docs)
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs))
 
     def rarest(shingles: np.ndarray) -> np.ndarray:
         kept = len(shingles) - -(-3 * len(shingles) // 4) + 1
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-            count = np.where(frequent[at] == shingles, counts[at], 0)
-            shingles = shingles[np.argsort(count, kind="stable")]
-        return shingles[:kept]
+        return shingles[np.argsort(counts.value[_counter(shingles)], kind="stable")[:kept]]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -235,7 +245,7 @@ def _record(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Posting lists in (key, set_id) order -> pairs (u, v) of short ones, (member, key) of long ones.
+    """Posting lists in (key, set_id) order -> pairs (u, v) of short ones, (member, first member) of long ones.
 
     A pair has the number of keys that it needs and how many this list stands for. Members with the same
     ``root`` are connected already, and those of too different sizes cannot be similar.
@@ -269,7 +279,7 @@ def _lists_to_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if held.shape[1] > SHORT_LIST:
                 n = run.shape[1]
                 none = np.zeros(n, np.int64)
-                found.append([run[0], np.full(n, key), none, none, np.ones(n, bool)])
+                found.append([run[0], np.full(n, held[0, 0]), none, none, np.ones(n, bool)])
         if found:
             yield _record(_EDGE, list(map(np.concatenate, zip(*found, strict=True))))
     if held.shape[1] <= SHORT_LIST:
@@ -319,9 +329,10 @@ def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _within_long_lists(members: DataFrame, points: DataFrame) -> DataFrame:
-    """Links (u, v) that connect the points of each long posting list that may be similar.
+    """Links (u, v) that connect the points of long posting lists that may be similar.
 
-    ``members`` has set_id and root, the list's key.
+    ``members`` has set_id and root, the first member of its list. Near copies share many lists, most of
+    them with the same first member; these are searched as one, with every text in it once.
     """
 
     def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:

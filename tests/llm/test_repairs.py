@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gridflux.llm import extraction, language_model, secrets, toxicity, wordpieces
+from gridflux.llm import extraction, jaccard_join, language_model, secrets, toxicity, wordpieces
+from gridflux.llm.shingles import WordHashes, shingle_set
 
 
 def test_shared_headings_and_bylines_stay_in_their_article():
@@ -92,3 +93,27 @@ def test_scoring_reads_the_tokens_that_training_made(spark):
     own = language_model.Tokens.of([(text or "").encode() for text in texts])
     assert np.diff(own.starts, append=len(own.places)).tolist() == [4, 1, 1, 1, 5, 7]
     assert np.bincount(own.places, minlength=len(own.hashes)).all()
+
+
+def test_shingles_of_a_few_texts_among_many_count_as_frequent(spark):
+    passage = " ".join(f"p{i}" for i in range(24))
+    texts = [f"{i} b{i} c{i} d{i} e{i} f{i}" for i in range(12_000)]
+    for i in range(0, 12_000, 2_000):  # six texts share a passage
+        texts[i] = " ".join(f"own{i}x{j}" for j in range(40)) + f" {passage}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    (words,) = WordHashes().of([passage.encode()])
+    shared = set(shingle_set(words).view("int64").tolist())
+    rows = jaccard_join._profiles(docs).where("n_shingles > 2").collect()
+    assert len(rows) == 6
+    assert all(shared.isdisjoint(row["keys"]) for row in rows)
+
+
+def test_near_copies_in_many_long_lists_are_searched_once():
+    # 100 texts in 30 lists: every text is named once, with the first one
+    keys, ids = np.repeat(np.arange(30), 100), np.tile(np.arange(100), 30)
+    columns = [keys, ids, np.full(3000, 396), ids, np.ones(3000, np.int64)]
+    names = ["key", "set_id", "n_shingles", "root", "weight"]
+    parts = slice(0, 1070), slice(1070, 3000)
+    batches = [jaccard_join._record(names, [column[part] for column in columns]) for part in parts]
+    edges = [row for batch in jaccard_join._lists_to_edges(iter(batches)) for row in batch.to_pylist()]
+    assert {(row["u"], row["v"]) for row in edges if row["long"]} == {(i, 0) for i in range(100)}
