@@ -24,6 +24,8 @@ from gridflux.llm.corpus import byte_chunks, staged, table
 from gridflux.llm.wordpieces import piece_ids
 
 SEQUENCE_TOKENS = 2048
+#: Bytes of text cut at once. Split words and their pieces take many times that memory.
+CUT_BYTES = 1 << 20
 END_ID = 0
 
 
@@ -42,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) ->
         seen: Counter[int] = Counter()
         for batch in batches:
             rows = []
-            for first, texts in byte_chunks(batch):
+            for first, texts in byte_chunks(batch, size=CUT_BYTES):
                 words = [text.split() for text in texts]
                 table.learn(set().union(*words))
                 known = table.entries.__getitem__

@@ -16,7 +16,7 @@ from functools import cache
 from operator import add
 
 #: Estimated bytes of looked-up pre-tokens that one worker keeps before it starts afresh.
-TABLE_BYTES = 240 << 20
+TABLE_BYTES = 120 << 20
 _ENTRY_BYTES = 200
 _PUNCTUATION = string.punctuation.encode()
 
