@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from gridflux.llm.wordpieces import piece_ids
 
 SEQUENCE_TOKENS = 2048
 #: Bytes of text cut at once. Split words and their pieces take many times that memory.
-CUT_BYTES = 1 << 20
+CUT_BYTES = 2 << 20
 END_ID = 0
 
 
@@ -45,11 +46,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) ->
         for batch in batches:
             rows = []
             for first, texts in byte_chunks(batch, size=CUT_BYTES):
-                words = [text.split() for text in texts]
-                table.learn(set().union(*words))
-                known = table.entries.__getitem__
-                for at, own in enumerate(words, first):
-                    ids = b"".join(map(known, own)) + end
+                run, begins = table.of_texts(texts)
+                for at, span in enumerate(pairwise(begins), first):
+                    ids = bytes(run[slice(*span)]) + end
                     for piece, begin in enumerate(range(0, len(ids), 4 * size)):
                         part_ids = ids[begin : begin + 4 * size]
                         length = len(part_ids) // 4

@@ -117,3 +117,19 @@ def test_near_copies_in_many_long_lists_are_searched_once():
     batches = [jaccard_join._record(names, [column[part] for column in columns]) for part in parts]
     edges = [row for batch in jaccard_join._lists_to_edges(iter(batches)) for row in batch.to_pylist()]
     assert {(row["u"], row["v"]) for row in edges if row["long"]} == {(i, 0) for i in range(100)}
+
+
+def test_pieces_of_whole_chunks_equal_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # made-up texts: white space at the ends, capitals, accents, marks inside words, broken UTF-8
+    texts = [b"", b"  ", b" Then, then. THEN!\n", "İ, İSTANBUL. Été (été)".encode(), b"don't <|endoftext|>, it's",
+             "a b été, 你好。 42nd".encode(), b"cut \xe4\xbd off\xff. End"]
+    table = wordpieces.WordTable(path, lambda ids: np.array(ids, "<u4").tobytes())
+    run, begins = table.of_texts(texts)
+    tokenizer = Tokenizer.from_file(path)
+    for text, begin, end in zip(texts, begins, begins[1:], strict=False):
+        whole = tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        assert np.frombuffer(run[begin:end], "<u4").tolist() == whole
+    assert len(begins) == len(texts) + 1
+    assert {b"then", b",", b".", b"!"} <= table.pre_tokens.keys()
+    assert not table.entries  # whole words, of which there are many more, are not kept
