@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from gridflux.llm.components import components
 from gridflux.llm.corpus import byte_chunks, staged, table
-from gridflux.llm.shingles import WordHashes, shingle_set
+from gridflux.llm.shingles import WordHashes, shingle_sets
 from gridflux.operators.joins import bounded_broadcast
 
 #: Groups of a point at least and at most. Long texts get more, since crowded groups all look alike.
@@ -56,7 +56,7 @@ def _shared_keys(a, b):
 def _point(shingles: np.ndarray) -> np.ndarray:
     """Shingles per group: about eight in each group, in a power of two of groups."""
     groups = min(max(GROUPS, 1 << (len(shingles) // 8).bit_length()), MOST_GROUPS)
-    return np.bincount(shingles % np.uint64(groups), minlength=groups).astype("<i4")
+    return np.bincount((shingles & np.uint64(groups - 1)).view(np.int64), minlength=groups).astype("<i4")
 
 
 def _folded(points: list[np.ndarray]) -> np.ndarray:
@@ -151,7 +151,7 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, texts in byte_chunks(batch):
-                for shingles in map(shingle_set, hashes.of(texts)):
+                for shingles in shingle_sets(hashes.of(texts)):
                     counts[_counter(shingles)] += np.uint32(1)
         if counts.any():
             yield rows([packed(at, own) for at, own in enumerate(counts.reshape(-1, BLOCK))])
@@ -183,13 +183,17 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
     def rarest(shingles: np.ndarray) -> np.ndarray:
         kept = len(shingles) - -(-3 * len(shingles) // 4) + 1
-        return shingles[np.argsort(counts.value[_counter(shingles)], kind="stable")[:kept]]
+        # a count above a position: counts are not negative, so their bits sort as they do
+        order = counts.value[_counter(shingles)].view(np.uint32).astype(np.uint64) << np.uint64(32)
+        order |= np.arange(len(shingles), dtype=np.uint64)
+        order.sort()
+        return shingles[order[:kept] & np.uint64(0xFFFFFFFF)]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for first, texts in byte_chunks(batch):
-                sets = list(map(shingle_set, hashes.of(texts)))
+                sets = shingle_sets(hashes.of(texts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(texts)),
@@ -392,7 +396,7 @@ def _verified(docs: DataFrame, profiles: DataFrame, clusters: DataFrame) -> Data
         hashes = WordHashes()
         for batch in batches:
             for _, own in byte_chunks(batch):
-                sets = list(map(shingle_set, hashes.of(own)))
+                sets = shingle_sets(hashes.of(own))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_set_ids(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["set_id", "shingles"],

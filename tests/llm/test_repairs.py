@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridflux.llm import extraction, jaccard_join, language_model, secrets, toxicity, wordpieces
-from gridflux.llm.shingles import WordHashes, shingle_set
+from gridflux.llm.shingles import WordHashes, shingle_set, shingle_sets
 
 
 def test_shared_headings_and_bylines_stay_in_their_article():
@@ -133,3 +133,15 @@ def test_pieces_of_whole_chunks_equal_the_tokenizer():
     assert len(begins) == len(texts) + 1
     assert {b"then", b",", b".", b"!"} <= table.pre_tokens.keys()
     assert not table.entries  # whole words, of which there are many more, are not kept
+
+
+def test_shingles_of_whole_chunks_equal_those_of_each_text():
+    # made-up texts: white space at the ends, fewer words than a shingle, repeats
+    texts = [b"", b" ", b" a B ", b"a b", b"A b c d e", b"x y " * 9, b"\na b c d e f g\t", b"one"]
+    words = WordHashes().of(texts)
+    assert [len(own) for own in words] == [len(text.split()) for text in texts]
+    for text, own, found in zip(texts, words, shingle_sets(words), strict=True):
+        split = text.lower().split()
+        runs = {tuple(split[at : at + 5]) for at in range(max(1, len(split) - 4))} if split else set()
+        assert len(found) == len(runs)
+        assert found.tolist() == sorted(set(found.tolist())) == shingle_set(own).tolist()
